@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Unicode white space (Java's \s under the UNICODE_CHARACTER_CLASS flag).
 _LEAD_TRAIL_WS = r"(?U)^\s+|\s+$"
@@ -45,17 +46,17 @@ def none_if_null(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("None"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc_strip(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc_strip_lower(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
 

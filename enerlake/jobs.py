@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from enerlake.plans import feeds as fd
 from enerlake.plans import features as ft
+from enerlake.plans import ingest as ig
 from enerlake.plans import quality as qa
 from enerlake.plans import tariff as tf
 from enerlake.plans import versions as vs
 from enerlake.sources import feeds as src_feeds
+from enerlake.session import work_dir
+from enerlake.sources import landing as ld
 from enerlake.tables import DATASET_TABLES, read_table, read_tables
 
 
@@ -226,3 +229,46 @@ def scan_tables_by_prefix(spark: SparkSession, folder: str, pattern: str = r"(ta
     if out is None:
         return spark.createDataFrame([], "table_name string")
     return out
+
+
+# -- landing folder ------------------------------------------------------------
+
+def list_dataset_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ld.list_dataset_files(_t(spark, folder, "landed_files")).select(
+        "dataset", "path", "length", "modificationTime")
+
+
+def ingest_selfconsumption_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.ingest_selfconsumption_files(_t(spark, folder, "landed_files"))
+
+
+def ingest_tariff_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.ingest_tariff_files(_t(spark, folder, "landed_files"))
+
+
+def ingest_unemployment_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.ingest_unemployment_files(_t(spark, folder, "landed_files"))
+
+
+def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.validate_landed_files(_t(spark, folder, "landed_files"))
+
+
+def row_ordinals(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.row_ordinals(_t(spark, folder, "landed_files"))
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.preview_rows(_t(spark, folder, "landed_files"))
+
+
+def ingest_csv_landing(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Load the landing files into dataset tables under ``out_root`` (a fresh folder by default)."""
+    return ig.ingest_csv_landing(spark, _t(spark, folder, "landed_files"),
+                                 out_root or work_dir(spark, "landing"))
+
+
+def ingest_new_landed_files(spark: SparkSession, folder: str, out_root: str | None = None,
+                            since: str = "2024-08-20T00:00:00Z") -> DataFrame:
+    return ig.ingest_new_landed_files(spark, _t(spark, folder, "landed_files"),
+                                      out_root or work_dir(spark, "landing-incremental"), since)
