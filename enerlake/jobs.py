@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from enerlake.plans import feeds as fd
 from enerlake.plans import features as ft
 from enerlake.plans import ingest as ig
+from enerlake.plans import modeling as ml
 from enerlake.plans import quality as qa
 from enerlake.plans import tariff as tf
 from enerlake.plans import versions as vs
 from enerlake.sources import feeds as src_feeds
-from enerlake.session import work_dir
+import os
+
+from enerlake.session import _warehouse_path, work_dir
 from enerlake.sources import landing as ld
 from enerlake.tables import DATASET_TABLES, read_table, read_tables
 
@@ -272,3 +275,88 @@ def ingest_new_landed_files(spark: SparkSession, folder: str, out_root: str | No
                             since: str = "2024-08-20T00:00:00Z") -> DataFrame:
     return ig.ingest_new_landed_files(spark, _t(spark, folder, "landed_files"),
                                       out_root or work_dir(spark, "landing-incremental"), since)
+
+
+# -- models ------------------------------------------------------------------
+
+_MODELS: dict[str, ml.EnergyModels] = {}
+
+
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return build_energy_features(spark, folder)
+
+
+def _split(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.split_train_holdout(_features(spark, folder))
+
+
+def energy_models(spark: SparkSession, folder: str, params: dict | None = None,
+                  registry: str | None = None) -> tuple[ml.EnergyModels, DataFrame]:
+    """Fitted models for the feature table of ``folder``, with the split they used.
+
+    Models are saved in a registry folder keyed by a digest of the training
+    data and the settings, together with the type codes of the feature
+    table; a later call on the same data loads them instead of refitting.
+    """
+    params = {**ml.GBT_DEFAULTS, **(params or {})}
+    split = _split(spark, folder).checkpoint(eager=True)
+    key = ml.fingerprint(split) + "-" + "-".join(f"{k}{params[k]}" for k in sorted(params))
+    if key in _MODELS:
+        return _MODELS[key], split
+    registry = registry or os.path.join(_warehouse_path(spark), "enerlake_models")
+    target = os.path.join(registry, key)
+    try:
+        models = ml.EnergyModels.load(spark, target)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
+                and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        models = ml.fit_energy_models(split, ml.model_features(_features(spark, folder)), params)
+        models.save(target)
+        ft.type_codes_of(_features(spark, folder)).write.mode("overwrite").parquet(
+            os.path.join(target, "selfconsumption_codes"))
+    _MODELS[key] = models
+    return models, split
+
+
+def training_set_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.training_set_summary(_features(spark, folder))
+
+
+def split_train_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    return _split(spark, folder)
+
+
+def train_energy_model(spark: SparkSession, folder: str) -> DataFrame:
+    models, split = energy_models(spark, folder)
+    return ml.evaluate_models(models, split)
+
+
+def energy_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    models, _ = energy_models(spark, folder)
+    return ml.feature_importance(models)
+
+
+def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    models, split = energy_models(spark, folder)
+    return ml.holdout_predictions(models, split)
+
+
+def partial_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    models, split = energy_models(spark, folder)
+    return ml.partial_dependence(models, split)
+
+
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    features = _features(spark, folder)
+    return ml.feature_correlations(features, ml.model_features(features))
+
+
+def feature_target_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    features = _features(spark, folder)
+    return ml.feature_target_pairs(features, ml.model_features(features))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    features = _features(spark, folder)
+    return ml.standardize_features(features, ml.model_features(features))
