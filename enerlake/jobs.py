@@ -17,8 +17,14 @@ from enerlake.plans import ingest as ig
 from enerlake.plans import modeling as ml
 from enerlake.plans import quality as qa
 from enerlake.plans import tariff as tf
+from enerlake.plans import exports as ex
+from enerlake.plans import poverty as pv
 from enerlake.plans import versions as vs
 from enerlake.sources import feeds as src_feeds
+from enerlake.streaming import common as st_common
+from enerlake.streaming import feeds as st_feeds
+from enerlake.streaming import landing as st_landing
+from enerlake.streaming import tariff as st_tariff
 import os
 
 from enerlake.session import _warehouse_path, work_dir
@@ -360,3 +366,60 @@ def feature_target_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     features = _features(spark, folder)
     return ml.standardize_features(features, ml.model_features(features))
+
+
+# -- exports -------------------------------------------------------------------
+
+def export_features_csv(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Export the feature table as UTF-8 CSV and return the rows read back from the files."""
+    return ex.export_features_csv(spark, build_energy_features(spark, folder),
+                                  out_root or work_dir(spark, "export-features"))
+
+
+def export_datasets_latin1(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Export every dataset as ISO-8859-1 CSV and report each export."""
+    observations = ingest_feed_observations(spark, folder)
+    feeds = {name: observations.where(F.col("table_name") == name)
+             for name in (fd.GENERATION_TABLE, fd.BALANCE_TABLE)}
+    return ex.export_datasets_latin1(spark, read_tables(spark, folder, ex.INDEXED_DATASETS), feeds,
+                                     out_root or work_dir(spark, "export-latin1"))
+
+
+# -- streams -------------------------------------------------------------------
+# Each job streams one table file of ``folder`` from a new checkpoint and
+# returns the stored result once everything available has been processed.
+
+def stream_tariff_monthly_totals(spark: SparkSession, folder: str, store_root: str | None = None,
+                                 checkpoint: str | None = None) -> DataFrame:
+    tariff = _t(spark, folder, "tariff_days")
+    store_root = store_root or work_dir(spark, "tariff-totals")
+    stream = st_common.table_stream(spark, folder, tariff.schema, "tariff_days.parquet")
+    st_tariff.start_tariff_totals_stream(spark, stream, store_root,
+                                         checkpoint or st_common.stream_checkpoint(spark, "tariff-totals"))
+    return st_tariff.read_tariff_totals(spark, store_root)
+
+
+def stream_feed_observations(spark: SparkSession, folder: str, store_root: str | None = None,
+                             checkpoint: str | None = None) -> DataFrame:
+    responses = _t(spark, folder, "feed_responses")
+    store_root = store_root or work_dir(spark, "feed-observations")
+    stream = st_common.table_stream(spark, folder, responses.schema, "feed_responses.parquet")
+    st_feeds.start_feed_observation_stream(spark, stream, store_root,
+                                           checkpoint or st_common.stream_checkpoint(spark, "feed-observations"))
+    return st_feeds.read_feed_observations(spark, store_root)
+
+
+def stream_landed_files(spark: SparkSession, folder: str, out_root: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    files = _t(spark, folder, "landed_files")
+    out_root = out_root or work_dir(spark, "landing-stream")
+    stream = st_common.table_stream(spark, folder, files.schema, "landed_files.parquet")
+    st_landing.start_landing_stream(spark, stream, out_root,
+                                    checkpoint or st_common.stream_checkpoint(spark, "landing-stream"))
+    return st_landing.read_landing_reports(spark, out_root)
+
+
+# -- energy poverty --------------------------------------------------------------
+
+def energy_poverty_score(spark: SparkSession, folder: str) -> DataFrame:
+    return pv.energy_poverty_score(energy_vs_unemployment(spark, folder), econ_latest_release(spark, folder))
