@@ -27,7 +27,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Writer and reader settings shared by both sides of the round trip: comma
 # separated, inner quotes doubled, blanks kept, null as an empty field and
-# the empty string as "".
+# the empty string as "" (written quoted; the reader turns a quoted empty
+# field back into the empty string by default).
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -63,7 +64,11 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, encoding: str
     ``multiLine`` lets quoted fields hold line breaks; files stay the unit of
     parallelism, and the writer made one per partition.
     """
-    return (spark.read.options(**CSV_OPTIONS).option("encoding", encoding).option("multiLine", "true")
+    # An unquoted empty field is null; a quoted one ("") is the empty string.
+    # The parser reports the former as ``nullValue``, so it is set to a
+    # character CSV text never holds to keep the two apart.
+    options = {**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}, "nullValue": "\u0000"}
+    return (spark.read.options(**options).option("encoding", encoding).option("multiLine", "true")
             .option("mode", "FAILFAST").schema(schema).csv(folder))
 
 
