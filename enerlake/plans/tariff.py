@@ -9,6 +9,7 @@ from enerlake.functions.ratios import ratio_or_null
 from enerlake.functions.text import contains_ignore_case, strip_ws, with_normalized_text
 from enerlake.functions.time import month_key
 from enerlake.operators.ranking import top_k_per_group
+from enerlake.plans.versions import CURRENT_TARIFF_DAYS_SQL
 
 SERIES = ["community", "municipality", "sector", "fare"]
 RESIDENTIAL = "Residencial"
@@ -182,3 +183,78 @@ def energy_vs_unemployment(municipal: DataFrame, unemployment: DataFrame) -> Dat
          .agg(F.sum("total_paro_registrado").alias("paro_total"),
               F.count_distinct("codigo_municipio").alias("matched_codes")))
     return e.join(u, on=["community", "municipality", "month"], how="inner")
+
+
+# Plain SQL statements of the same results over the raw tables, used to
+# check the DataFrame jobs against an independent engine. Each starts from
+# the current tariff rows.
+_CURRENT_TARIFF_CTE = "WITH cur AS (" + CURRENT_TARIFF_DAYS_SQL + ")\n"
+
+MONTHLY_TARIFF_ENERGY_SQL = _CURRENT_TARIFF_CTE + """
+SELECT community, strftime(dataDate, '%Y-%m') AS month, sector, fare,
+       sum(sumEnergy_kWh) AS total_energy_kWh, CAST(sum(sumContracts) AS BIGINT) AS contract_days,
+       count(DISTINCT dataDate) AS days,
+       CASE WHEN sum(sumContracts) <> 0 THEN sum(sumEnergy_kWh) / sum(sumContracts) END AS energy_per_contract
+FROM cur GROUP BY community, month, sector, fare
+"""
+
+MUNICIPALITY_MONTHLY_ENERGY_SQL = _CURRENT_TARIFF_CTE + """
+SELECT community, municipality, strftime(dataDate, '%Y-%m') AS month, sector,
+       sum(sumEnergy_kWh) AS total_energy_kWh, CAST(sum(sumContracts) AS BIGINT) AS contract_days,
+       CASE WHEN sum(sumContracts) <> 0 THEN sum(sumEnergy_kWh) / sum(sumContracts) END AS energy_per_contract
+FROM cur GROUP BY community, municipality, month, sector
+"""
+
+FARE_MIX_SHARE_SQL = _CURRENT_TARIFF_CTE + """
+, m AS (
+  SELECT community, strftime(dataDate, '%Y-%m') AS month, fare, coalesce(sum(sumEnergy_kWh), 0.0) AS energy_kWh
+  FROM cur GROUP BY community, month, fare)
+SELECT community, month, fare, energy_kWh, community_energy_kWh,
+       CASE WHEN community_energy_kWh <> 0 THEN energy_kWh / community_energy_kWh END AS share
+FROM (SELECT *, sum(energy_kWh) OVER (PARTITION BY community, month) AS community_energy_kWh FROM m)
+"""
+
+MISSING_TARIFF_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT community, municipality, sector, fare, dataDate FROM tariff_days),
+g AS (SELECT *, lag(dataDate) OVER (PARTITION BY community, municipality, sector, fare ORDER BY dataDate) AS prev
+      FROM d)
+SELECT community, municipality, sector, fare,
+       CAST(unnest(range(CAST(prev AS TIMESTAMP) + INTERVAL 1 DAY, CAST(dataDate AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+         AS dataDate
+FROM g WHERE dataDate - prev > 1
+"""
+
+_SIX_DIGIT_UNEMPLOYMENT = """
+u AS (SELECT DISTINCT * FROM unemployment_months WHERE regexp_full_match(codigo_mes, '[0-9]{6}'))
+"""
+
+UNEMPLOYMENT_MONTHLY_BY_PROVINCE_SQL = "WITH " + _SIX_DIGIT_UNEMPLOYMENT + """
+, m AS (
+  SELECT codigo_provincia, codigo_mes, CAST(sum(total_paro_registrado) AS BIGINT) AS paro_total,
+         count(DISTINCT codigo_municipio) AS municipalities,
+         count(*) FILTER (WHERE total_paro_registrado IS NULL) AS suppressed
+  FROM u GROUP BY codigo_provincia, codigo_mes)
+SELECT a.codigo_provincia, a.codigo_mes, a.paro_total, a.municipalities, a.suppressed,
+       a.paro_total - b.paro_total AS yoy_change
+FROM m a LEFT JOIN m b
+  ON a.codigo_provincia = b.codigo_provincia
+ AND b.codigo_mes = strftime(strptime(a.codigo_mes, '%Y%m') - INTERVAL 12 MONTH, '%Y%m')
+"""
+
+ENERGY_VS_UNEMPLOYMENT_SQL = _CURRENT_TARIFF_CTE + ", " + _SIX_DIGIT_UNEMPLOYMENT + """
+, e AS (
+  SELECT community, municipality, strftime(dataDate, '%Y-%m') AS month,
+         sum(sumEnergy_kWh) AS energy, CAST(sum(sumContracts) AS BIGINT) AS contract_days
+  FROM cur WHERE sector = 'Residencial' GROUP BY community, municipality, month),
+p AS (
+  SELECT comunidad_autonoma AS community,
+         regexp_replace(municipio, '^\\s+|\\s+$', '', 'g') AS municipality,
+         substr(codigo_mes, 1, 4) || '-' || substr(codigo_mes, 5, 2) AS month,
+         CAST(sum(total_paro_registrado) AS BIGINT) AS paro_total,
+         count(DISTINCT codigo_municipio) AS matched_codes
+  FROM u GROUP BY ALL)
+SELECT e.community, e.municipality, e.month,
+       CASE WHEN contract_days <> 0 THEN energy / contract_days END AS energy_per_contract,
+       contract_days, paro_total, matched_codes
+FROM e JOIN p ON e.community = p.community AND e.municipality = p.municipality AND e.month = p.month
+"""

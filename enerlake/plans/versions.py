@@ -65,3 +65,42 @@ def merge_delivery(spark: SparkSession, stored_path: str, delivery: DataFrame,
     (merged.repartition("month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(stored_path))
     return merged
+
+
+# Plain SQL statements of the same results over the raw tables, used to
+# check the DataFrame jobs against an independent engine.
+CURRENT_TARIFF_DAYS_SQL = """
+SELECT dataDate, municipality, sector, fare, community, province, sumContracts, sumEnergy_kWh,
+       source_file, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY dataDate, municipality, sector, fare
+      ORDER BY loaded_at DESC NULLS LAST, source_file DESC NULLS LAST, sumEnergy_kWh DESC NULLS LAST,
+               sumContracts DESC NULLS LAST, province DESC NULLS LAST, community DESC NULLS LAST) AS rn
+  FROM tariff_days
+  WHERE dataDate IS NOT NULL AND municipality IS NOT NULL AND sector IS NOT NULL AND fare IS NOT NULL
+) WHERE rn = 1
+"""
+
+CURRENT_SELFCONSUMPTION_DAYS_SQL = """
+SELECT dataDate, province, selfConsumption, community, sumPower_kW, sumPouredEnergy_kWh, sumContracts,
+       source_file, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY dataDate, province, selfConsumption
+      ORDER BY loaded_at DESC NULLS LAST, source_file DESC NULLS LAST, sumContracts DESC NULLS LAST,
+               sumPower_kW DESC NULLS LAST, sumPouredEnergy_kWh DESC NULLS LAST,
+               community DESC NULLS LAST) AS rn
+  FROM selfconsumption_days
+  WHERE dataDate IS NOT NULL AND province IS NOT NULL AND selfConsumption IS NOT NULL
+) WHERE rn = 1
+"""
+
+ECON_LATEST_RELEASE_SQL = """
+SELECT Periodo, renta_media_hogar, pib_per_capita, ipc_electricidad, tasa_riesgo_pobreza,
+       hogares_sin_calefaccion_pct, poblacion, publicado
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY Periodo ORDER BY publicado DESC NULLS LAST) AS rn
+  FROM econ_indicators WHERE Periodo IS NOT NULL
+) WHERE rn = 1
+"""
