@@ -114,3 +114,26 @@ def join_observations_by_day(selfc: DataFrame, observations: DataFrame,
     left = _focus_selfconsumption(selfc, province)
     out = left.join(obs, left["dataDate"] == obs["_day"], "left")
     return out.select("dataDate", "province", "selfConsumption", "sumContracts", "type", "value", "percentage")
+
+
+# Plain SQL of the feature table over the raw tables, used to check the job
+# against an independent engine.
+BUILD_ENERGY_FEATURES_SQL = """
+WITH l AS (SELECT * FROM selfconsumption_days WHERE contains(lower(province), 'asturias')),
+r AS (SELECT * FROM tariff_days WHERE contains(lower(province), 'asturias')),
+j AS (
+  SELECT l.dataDate, l.province, l.community AS community_x, l.selfConsumption, l.sumPower_kW,
+         l.sumPouredEnergy_kWh, l.sumContracts AS sumContracts_x, l.source_file AS source_file_x,
+         l.loaded_at AS loaded_at_x, r.community AS community_y, r.municipality, r.sector, r.fare,
+         r.sumContracts AS sumContracts_y, r.sumEnergy_kWh, r.source_file AS source_file_y,
+         r.loaded_at AS loaded_at_y
+  FROM l LEFT JOIN r ON l.province = r.province AND l.dataDate = r.dataDate),
+codes AS (
+  SELECT selfConsumption, CAST(dense_rank() OVER (ORDER BY selfConsumption) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT selfConsumption FROM j WHERE selfConsumption IS NOT NULL))
+SELECT j.*,
+       sumEnergy_kWh / CASE WHEN sumContracts_y = 0 THEN 1 ELSE sumContracts_y END AS energy_per_contract,
+       coalesce(codes.code, -1) AS selfConsumption_encoded,
+       sumPower_kW / CASE WHEN sumContracts_x = 0 THEN 1 ELSE sumContracts_x END AS power_per_contract
+FROM j LEFT JOIN codes ON j.selfConsumption = codes.selfConsumption
+"""

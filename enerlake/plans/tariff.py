@@ -9,7 +9,8 @@ from enerlake.functions.ratios import ratio_or_null
 from enerlake.functions.text import contains_ignore_case, strip_ws, with_normalized_text
 from enerlake.functions.time import month_key
 from enerlake.operators.ranking import top_k_per_group
-from enerlake.plans.versions import CURRENT_TARIFF_DAYS_SQL
+from enerlake.plans.versions import (CURRENT_SELFCONSUMPTION_DAYS_SQL, CURRENT_TARIFF_DAYS_SQL,
+                                     ECON_LATEST_RELEASE_SQL)
 
 SERIES = ["community", "municipality", "sector", "fare"]
 RESIDENTIAL = "Residencial"
@@ -258,3 +259,46 @@ SELECT e.community, e.municipality, e.month,
        contract_days, paro_total, matched_codes
 FROM e JOIN p ON e.community = p.community AND e.municipality = p.municipality AND e.month = p.month
 """
+
+TOP_MUNICIPALITIES_ENERGY_PER_CONTRACT_SQL = "WITH m AS (" + MUNICIPALITY_MONTHLY_ENERGY_SQL + """),
+r AS (
+  SELECT community, month, municipality, energy_per_contract,
+         row_number() OVER (PARTITION BY community, month
+                            ORDER BY energy_per_contract DESC, municipality ASC) AS rk
+  FROM m WHERE sector = 'Residencial' AND energy_per_contract IS NOT NULL)
+SELECT community, month, CAST(rk AS INTEGER) AS rank, municipality, energy_per_contract FROM r WHERE rk <= 10
+"""
+
+ROLLING_7DAY_TARIFF_ENERGY_SQL = _CURRENT_TARIFF_CTE + """
+, d AS (
+  SELECT community, municipality, dataDate, coalesce(sum(sumEnergy_kWh), 0.0) AS daily_energy_kWh
+  FROM cur GROUP BY community, municipality, dataDate)
+SELECT community, municipality, dataDate, daily_energy_kWh,
+       sum(daily_energy_kWh) OVER w AS trailing_7d_energy_kWh,
+       CAST(count(*) OVER w AS INTEGER) AS trailing_days
+FROM d
+WINDOW w AS (PARTITION BY community, municipality ORDER BY dataDate
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+SELFCONSUMPTION_VS_TARIFF_CONTRACTS_SQL = _CURRENT_TARIFF_CTE + ", cs AS (" + CURRENT_SELFCONSUMPTION_DAYS_SQL + """),
+s AS (SELECT community, dataDate, CAST(sum(sumContracts) AS BIGINT) AS self_contracts
+      FROM cs GROUP BY community, dataDate),
+t AS (SELECT community, dataDate, CAST(sum(sumContracts) AS BIGINT) AS residential_contracts
+      FROM cur WHERE sector = 'Residencial' GROUP BY community, dataDate)
+SELECT s.community, s.dataDate, self_contracts, residential_contracts,
+       CASE WHEN residential_contracts <> 0 THEN self_contracts / residential_contracts END AS ratio
+FROM s JOIN t ON s.community = t.community AND s.dataDate = t.dataDate
+"""
+
+YEARLY_ENERGY_WITH_ECON_SQL = _CURRENT_TARIFF_CTE + ", e AS (" + ECON_LATEST_RELEASE_SQL + """),
+y AS (
+  SELECT CAST(year(dataDate) AS INTEGER) AS year, sum(sumEnergy_kWh) AS energy_kWh,
+         CAST(sum(sumContracts) AS BIGINT) AS contract_days
+  FROM cur WHERE contains(lower(province), 'asturias') AND sector = 'Residencial'
+  GROUP BY 1)
+SELECT y.year, energy_kWh, contract_days,
+       CASE WHEN contract_days <> 0 THEN energy_kWh / contract_days END AS energy_per_contract,
+       renta_media_hogar, ipc_electricidad, tasa_riesgo_pobreza, hogares_sin_calefaccion_pct
+FROM y LEFT JOIN e ON e.Periodo = y.year
+"""
