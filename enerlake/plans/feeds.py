@@ -128,27 +128,37 @@ def feed_request_urls(responses: DataFrame, start: str = DEFAULT_PERIOD[0], end:
     """
     windows = month_windows(parse_minute(F.lit(start)), parse_minute(F.lit(end)))
     w = feeds_of(responses).select(*FEED, F.explode(windows).alias("w"))
-    geo = F.when(F.col("category") == BALANCE,
-                 F.concat(F.lit("&geo_trunc=electric_system&geo_limit=ccaa&geo_ids="),
-                          F.col("geo_id").cast("string"))).otherwise(F.lit(""))
-    url = F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("category"), F.lit("/"), F.col("widget"),
-                   F.lit("?start_date="), format_minute(F.col("w.window_start")),
-                   F.lit("&end_date="), format_minute(F.col("w.window_end")),
-                   F.lit("&time_trunc=day"), F.coalesce(geo, F.lit("")))
+    url = request_url(F.col("category"), F.col("widget"), F.col("geo_id"), F.col("w.window_start"),
+                      F.col("w.window_end"), base_url)
     return w.select(*FEED, F.col("w.window_start").alias("window_start"), url.alias("url"))
 
 
+def request_url(category, widget, geo_id, window_start, window_end, base_url: str = DEFAULT_BASE_URL):
+    """``{base}/{category}/{widget}?start_date=..&end_date=..&time_trunc=day``, unescaped.
+
+    Balance feeds add their region parameters.
+    """
+    geo = F.when(category == BALANCE,
+                 F.concat(F.lit("&geo_trunc=electric_system&geo_limit=ccaa&geo_ids="),
+                          geo_id.cast("string"))).otherwise(F.lit(""))
+    return F.concat(F.lit(base_url.rstrip("/") + "/"), category, F.lit("/"), widget,
+                    F.lit("?start_date="), format_minute(window_start),
+                    F.lit("&end_date="), format_minute(window_end),
+                    F.lit("&time_trunc=day"), F.coalesce(geo, F.lit("")))
+
+
 def resume_feed_requests(responses: DataFrame, markers: DataFrame, start: str = DEFAULT_PERIOD[0],
-                         end: str = DEFAULT_PERIOD[1]) -> DataFrame:
+                         end: str = DEFAULT_PERIOD[1], feeds: DataFrame | None = None) -> DataFrame:
     """Month windows still to fetch: new ones after each feed's marker, and retries.
 
     A feed resumes at its saved marker (or the period start when it has none,
     it does not parse, or it lies before the start). Windows that were
-    fetched but never answered with status 200 are retried.
+    fetched but never answered with status 200 are retried. ``feeds`` lists
+    the feeds to load; by default, those seen in ``responses``.
     """
     start_ts, end_ts = parse_minute(F.lit(start)), parse_minute(F.lit(end))
     marks = markers.select(*FEED, parse_minute(F.col("last_processed")).alias("marker")).distinct()
-    feeds = feeds_of(responses)
+    feeds = feeds_of(responses) if feeds is None else feeds.select(*FEED).distinct()
     cond = [feeds[c].eqNullSafe(marks[c]) for c in FEED]
     resumed = (feeds.join(marks, on=cond, how="left")
                .select(*[feeds[c] for c in FEED],
