@@ -12,6 +12,9 @@ from pyspark.sql.types import StringType
 
 # Unicode white space (Java's \s under the UNICODE_CHARACTER_CLASS flag).
 _LEAD_TRAIL_WS = r"(?U)^\s+|\s+$"
+# The same white space in RE2 syntax, for SQL statements run by other engines.
+SQL_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+SQL_OUTER_WS = f"^{SQL_WS}+|{SQL_WS}+$"
 
 
 def strip_ws(col: Column) -> Column:

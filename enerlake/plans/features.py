@@ -137,3 +137,12 @@ SELECT j.*,
        sumPower_kW / CASE WHEN sumContracts_x = 0 THEN 1 ELSE sumContracts_x END AS power_per_contract
 FROM j LEFT JOIN codes ON j.selfConsumption = codes.selfConsumption
 """
+
+JOIN_UNEMPLOYMENT_MONTHLY_SQL = """
+WITH l AS (SELECT dataDate, province, selfConsumption, sumContracts FROM selfconsumption_days
+           WHERE contains(lower(province), 'asturias')),
+m AS (SELECT codigo_mes, CAST(sum(total_paro_registrado) AS BIGINT) AS paro_total, count(*) AS paro_rows
+      FROM unemployment_months WHERE codigo_provincia = 33 GROUP BY codigo_mes)
+SELECT l.dataDate, l.province, l.selfConsumption, l.sumContracts, m.codigo_mes, m.paro_total, m.paro_rows
+FROM l LEFT JOIN m ON m.codigo_mes = strftime(l.dataDate, '%Y%m')
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enerlake.functions.ratios import ratio_or_null
-from enerlake.functions.text import contains_ignore_case, strip_ws, with_normalized_text
+from enerlake.functions.text import SQL_OUTER_WS, contains_ignore_case, strip_ws, with_normalized_text
 from enerlake.functions.time import month_key
 from enerlake.operators.ranking import top_k_per_group
 from enerlake.plans.versions import (CURRENT_SELFCONSUMPTION_DAYS_SQL, CURRENT_TARIFF_DAYS_SQL,
@@ -249,7 +249,7 @@ ENERGY_VS_UNEMPLOYMENT_SQL = _CURRENT_TARIFF_CTE + ", " + _SIX_DIGIT_UNEMPLOYMEN
   FROM cur WHERE sector = 'Residencial' GROUP BY community, municipality, month),
 p AS (
   SELECT comunidad_autonoma AS community,
-         regexp_replace(municipio, '^\\s+|\\s+$', '', 'g') AS municipality,
+         regexp_replace(municipio, '""" + SQL_OUTER_WS + """', '', 'g') AS municipality,
          substr(codigo_mes, 1, 4) || '-' || substr(codigo_mes, 5, 2) AS month,
          CAST(sum(total_paro_registrado) AS BIGINT) AS paro_total,
          count(DISTINCT codigo_municipio) AS matched_codes
@@ -302,3 +302,33 @@ SELECT y.year, energy_kWh, contract_days,
        renta_media_hogar, ipc_electricidad, tasa_riesgo_pobreza, hogares_sin_calefaccion_pct
 FROM y LEFT JOIN e ON e.Periodo = y.year
 """
+
+ENERGY_OUTLIER_DAYS_SQL = _CURRENT_TARIFF_CTE + """
+, r AS (
+  SELECT community, municipality, sector, fare, dataDate, sumEnergy_kWh / sumContracts AS epc
+  FROM cur WHERE sumContracts > 0 AND sumEnergy_kWh IS NOT NULL),
+s AS (
+  SELECT *, avg(epc) OVER w AS m, stddev_pop(epc) OVER w AS sd FROM r
+  WINDOW w AS (PARTITION BY community, municipality, sector, fare))
+SELECT community, municipality, sector, fare, dataDate, epc, (epc - m) / sd AS z
+FROM s WHERE sd > 0 AND abs((epc - m) / sd) > 4
+"""
+
+SELFCONSUMPTION_MONTHLY_GROWTH_SQL = "WITH cs AS (" + CURRENT_SELFCONSUMPTION_DAYS_SQL + """),
+r AS (
+  SELECT community, regexp_replace(nfc_normalize(selfConsumption), '""" + SQL_OUTER_WS + """', '', 'g') AS label,
+         dataDate, sumContracts
+  FROM cs),
+d AS (SELECT community, label, dataDate, CAST(sum(sumContracts) AS BIGINT) AS c FROM r GROUP BY ALL),
+m AS (SELECT community, label, strftime(dataDate, '%Y-%m') AS month, max(dataDate) AS month_end_day
+      FROM d GROUP BY ALL),
+e AS (SELECT m.*, d.c AS month_end_contracts FROM m
+      JOIN d ON d.community = m.community AND d.label = m.label AND d.dataDate = m.month_end_day),
+p AS (SELECT a.*, b.month_end_contracts AS prev FROM e a
+      LEFT JOIN e b ON a.community = b.community AND a.label = b.label
+       AND b.month = strftime(strptime(a.month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m'))
+SELECT community, label, month, month_end_day, month_end_contracts, prev AS prev_month_end_contracts,
+       month_end_contracts - prev AS change,
+       CASE WHEN prev <> 0 THEN (month_end_contracts - prev) / prev END AS pct_change
+FROM p
+"""
