@@ -270,3 +270,21 @@ def renewable_share_monthly(pivot: DataFrame) -> DataFrame:
               F.sum("non_renewable").alias("non_renewable_total")))
     return m.withColumn("renewable_share", ratio_or_null(
         F.col("renewable_total"), F.col("renewable_total") + F.col("non_renewable_total")))
+
+
+# Plain SQL of the request URLs for the default period and base URL, used to
+# check the job against an independent engine.
+FEED_REQUEST_URLS_SQL = """
+WITH f AS (SELECT DISTINCT category, widget, geo_id FROM feed_responses),
+m AS (SELECT unnest(range(TIMESTAMP '2022-01-01 00:00:00', TIMESTAMP '2024-08-31 23:59:00', INTERVAL 1 MONTH)) AS ms),
+w AS (SELECT ms AS window_start,
+             least(ms + INTERVAL 1 MONTH - INTERVAL 1 MINUTE, TIMESTAMP '2024-08-31 23:59:00') AS window_end FROM m)
+SELECT category, widget, geo_id, window_start,
+       'https://api.example.invalid/es/datos/' || category || '/' || widget
+       || '?start_date=' || strftime(window_start, '%Y-%m-%dT%H:%M')
+       || '&end_date=' || strftime(window_end, '%Y-%m-%dT%H:%M') || '&time_trunc=day'
+       || CASE WHEN category = 'balance'
+               THEN coalesce('&geo_trunc=electric_system&geo_limit=ccaa&geo_ids=' || CAST(geo_id AS VARCHAR), '')
+               ELSE '' END AS url
+FROM f CROSS JOIN w
+"""
