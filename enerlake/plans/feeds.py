@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from enerlake.functions.ratios import ratio_or_null
 from enerlake.functions.time import format_minute, month_key, month_windows, parse_minute
 from enerlake.operators.versions import first_per_key, latest_per_key
-from enerlake.sources.feeds import (BALANCE, OBSERVATION_COLUMNS, has_included, observation_points,
-                                    response_points, successful)
+from enerlake.sources.feeds import (BALANCE, FEED_POINTS_CTE, OBSERVATION_COLUMNS, has_included,
+                                    observation_points, response_points, successful)
 
 IDENTITY = ["table_name", "geo_id", "doc_id"]
 FETCH_ORDER = ["fetched_at", "response_id", "pos"]
@@ -288,3 +288,61 @@ SELECT category, widget, geo_id, window_start,
                ELSE '' END AS url
 FROM f CROSS JOIN w
 """
+
+
+# Observation versions in plain SQL: identity, day and fetch order of every
+# point, continuing the WITH clause of the flattened points.
+_VERSIONS_CTE = FEED_POINTS_CTE + """
+, versions AS (
+  SELECT lower(category || '_' || widget) AS table_name, geo_id,
+         coalesce(category, 'None') || '_' || coalesce(widget, 'None') || '_' || coalesce(datetime, 'None')
+           || '_' || coalesce(type, 'None') AS doc_id,
+         category, widget, type, "value", percentage, datetime,
+         CAST(try_strptime(substr(datetime, 1, 10), '%Y-%m-%d') AS DATE) AS dataDate,
+         response_id, fetched_at, pos
+  FROM points)
+"""
+
+_FIRST_VERSIONS = _VERSIONS_CTE + """
+, firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY table_name, geo_id, doc_id
+                                 ORDER BY fetched_at, response_id, pos) AS rn FROM versions)
+  WHERE rn = 1)
+"""
+
+_OBSERVATION_SELECT = """
+SELECT table_name, geo_id, doc_id, category, widget, type, "value", percentage, datetime, dataDate, response_id
+"""
+
+INGEST_FEED_OBSERVATIONS_SQL = _FIRST_VERSIONS + _OBSERVATION_SELECT + "FROM firsts"
+
+LATEST_FEED_OBSERVATIONS_SQL = _VERSIONS_CTE + _OBSERVATION_SELECT + """
+FROM (SELECT *, row_number() OVER (PARTITION BY table_name, geo_id, doc_id
+                                   ORDER BY fetched_at DESC, response_id DESC, pos DESC) AS rn FROM versions)
+WHERE rn = 1
+"""
+
+GENERATION_MIX_MONTHLY_SQL = _FIRST_VERSIONS + """
+, m AS (
+  SELECT strftime(dataDate, '%Y-%m') AS month, type, sum("value") AS total_value,
+         count(DISTINCT dataDate) FILTER (WHERE "value" IS NOT NULL) AS days
+  FROM firsts WHERE table_name = 'generacion_estructura-generacion' GROUP BY ALL)
+SELECT month, type, total_value, days,
+       CASE WHEN sum(total_value) OVER (PARTITION BY month) <> 0
+            THEN total_value / sum(total_value) OVER (PARTITION BY month) END AS share
+FROM m
+"""
+
+BALANCE_DAILY_PIVOT_SQL = _FIRST_VERSIONS + """
+, p AS (
+  SELECT geo_id, dataDate,
+         max("value") FILTER (WHERE type = 'Demanda en barras de central') AS demand,
+         max("value") FILTER (WHERE type = 'Generación renovable') AS renewable,
+         max("value") FILTER (WHERE type = 'Generación no renovable') AS non_renewable,
+         max("value") FILTER (WHERE type = 'Saldo de intercambios') AS exchanges
+  FROM firsts WHERE table_name = 'balance_balance-electrico' GROUP BY geo_id, dataDate)
+SELECT *, CASE WHEN renewable + non_renewable <> 0 THEN renewable / (renewable + non_renewable) END
+            AS renewable_share
+FROM p
+"""

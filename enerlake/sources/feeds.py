@@ -118,3 +118,46 @@ def observation_points(responses: DataFrame) -> DataFrame:
             .withColumn("doc_id", F.concat_ws("_", none_if_null(F.col("category")), none_if_null(F.col("widget")),
                                               none_if_null(F.col("datetime")), none_if_null(F.col("type"))))
             .withColumn("dataDate", local_day(F.col("datetime"))))
+
+
+# Plain SQL of the flattened points, used to check the flattening against an
+# independent engine. ``FEED_POINTS_CTE`` defines ``points`` (one row per point
+# of every successful response of either feed, with ``pos``) for statements
+# that continue the WITH clause.
+_POINT_TYPE = '{"value":"DOUBLE","percentage":"DOUBLE","datetime":"VARCHAR"}'
+_SERIES_TYPE = '{"attributes":{"title":"VARCHAR","values":[' + _POINT_TYPE + ']}}'
+_BALANCE_TYPE = '{"included":[{"attributes":{"content":[' + _SERIES_TYPE + ']}}]}'
+_GENERATION_TYPE = '{"included":[' + _SERIES_TYPE + ']}'
+_POINTS_OF_SERIES = ("[{'type': s.attributes.title, 'value': p.\"value\", 'percentage': p.percentage, "
+                     "'datetime': p.datetime} FOR p IN coalesce(s.attributes.\"values\", [])]")
+
+FEED_POINTS_CTE = """
+WITH ok AS (SELECT * FROM feed_responses WHERE status = 200 AND body IS NOT NULL AND json_valid(body)),
+parsed AS (
+  SELECT response_id, category, widget, geo_id, fetched_at,
+         flatten([flatten([""" + _POINTS_OF_SERIES + """ FOR s IN coalesce(i.attributes.content, [])])
+                  FOR i IN coalesce(j.included, [])]) AS pts
+  FROM (SELECT *, from_json(body, '""" + _BALANCE_TYPE + """') AS j FROM ok WHERE category = 'balance')
+  UNION ALL
+  SELECT response_id, category, widget, geo_id, fetched_at,
+         flatten([""" + _POINTS_OF_SERIES + """ FOR s IN coalesce(j.included, [])]) AS pts
+  FROM (SELECT *, from_json(body, '""" + _GENERATION_TYPE + """') AS j FROM ok WHERE category = 'generacion')),
+exploded AS (
+  SELECT response_id, category, widget, geo_id, fetched_at,
+         unnest(generate_series(0, len(pts) - 1)) AS pos, unnest(pts) AS p
+  FROM parsed WHERE len(pts) > 0),
+points AS (
+  SELECT response_id, CAST(pos AS BIGINT) AS pos, category, widget, geo_id, fetched_at,
+         p.type AS type, p."value" AS "value", p.percentage AS percentage, p.datetime AS datetime
+  FROM exploded)
+"""
+
+FLATTEN_BALANCE_RESPONSES_SQL = FEED_POINTS_CTE + """
+SELECT response_id, pos, category, widget, geo_id, type, "value", percentage, datetime
+FROM points WHERE category = 'balance'
+"""
+
+FLATTEN_GENERATION_RESPONSES_SQL = FEED_POINTS_CTE + """
+SELECT response_id, pos, category, widget, geo_id, type, "value", percentage, datetime
+FROM points WHERE category = 'generacion'
+"""
