@@ -346,3 +346,59 @@ SELECT *, CASE WHEN renewable + non_renewable <> 0 THEN renewable / (renewable +
             AS renewable_share
 FROM p
 """
+
+RENEWABLE_SHARE_MONTHLY_SQL = "WITH pv AS (" + BALANCE_DAILY_PIVOT_SQL + """)
+SELECT geo_id, strftime(dataDate, '%Y-%m') AS month, count(*) AS days, sum(renewable) AS renewable_total,
+       sum(non_renewable) AS non_renewable_total,
+       CASE WHEN sum(renewable) + sum(non_renewable) <> 0
+            THEN sum(renewable) / (sum(renewable) + sum(non_renewable)) END AS renewable_share
+FROM pv WHERE renewable IS NOT NULL AND non_renewable IS NOT NULL
+GROUP BY geo_id, month
+"""
+
+_FOCUS_SELFCONSUMPTION = """
+, l AS (SELECT dataDate, province, selfConsumption, sumContracts FROM selfconsumption_days
+        WHERE contains(lower(province), 'asturias'))
+"""
+
+JOIN_GENERATION_BY_DAY_SQL = _FIRST_VERSIONS + _FOCUS_SELFCONSUMPTION + """
+, o AS (SELECT dataDate AS d, type, "value", percentage FROM firsts
+        WHERE table_name = 'generacion_estructura-generacion')
+SELECT l.dataDate, l.province, l.selfConsumption, l.sumContracts, o.type, o."value", o.percentage
+FROM l LEFT JOIN o ON l.dataDate = o.d
+"""
+
+JOIN_BALANCE_BY_DAY_SQL = _FIRST_VERSIONS + _FOCUS_SELFCONSUMPTION + """
+, o AS (SELECT dataDate AS d, type, "value", percentage FROM firsts
+        WHERE table_name = 'balance_balance-electrico' AND geo_id = 11)
+SELECT l.dataDate, l.province, l.selfConsumption, l.sumContracts, o.type, o."value", o.percentage
+FROM l LEFT JOIN o ON l.dataDate = o.d
+"""
+
+FEED_REVISIONS_SQL = _VERSIONS_CTE + """
+, nn AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY table_name, geo_id, doc_id
+                            ORDER BY fetched_at, response_id, pos, "value") AS rf,
+         row_number() OVER (PARTITION BY table_name, geo_id, doc_id
+                            ORDER BY fetched_at DESC, response_id DESC, pos DESC, "value" DESC) AS rl
+  FROM versions WHERE "value" IS NOT NULL),
+fl AS (
+  SELECT table_name, geo_id, doc_id, max("value") FILTER (WHERE rf = 1) AS first_value,
+         max("value") FILTER (WHERE rl = 1) AS last_value, count(DISTINCT "value") AS distinct_values
+  FROM nn GROUP BY table_name, geo_id, doc_id),
+c AS (SELECT table_name, geo_id, doc_id, count(*) AS versions FROM versions GROUP BY table_name, geo_id, doc_id)
+SELECT fl.table_name, fl.geo_id, fl.doc_id, first_value, last_value, last_value - first_value AS delta,
+       versions, distinct_values
+FROM fl JOIN c ON fl.table_name = c.table_name AND fl.geo_id IS NOT DISTINCT FROM c.geo_id AND fl.doc_id = c.doc_id
+WHERE distinct_values >= 2
+"""
+
+PERCENTAGE_CONSISTENCY_SQL = _FIRST_VERSIONS + """
+, t AS (SELECT *, sum("value") OVER (PARTITION BY table_name, geo_id, dataDate) AS tot FROM firsts)
+SELECT table_name, geo_id, dataDate, count(*) AS points, sum("value") AS total_value,
+       sum(percentage) AS sum_percentage,
+       max(CASE WHEN tot <> 0 AND "value" IS NOT NULL AND percentage IS NOT NULL
+                THEN abs(percentage - "value" / tot) END) AS max_error
+FROM t GROUP BY table_name, geo_id, dataDate
+"""
