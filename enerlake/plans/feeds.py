@@ -402,3 +402,34 @@ SELECT table_name, geo_id, dataDate, count(*) AS points, sum("value") AS total_v
                 THEN abs(percentage - "value" / tot) END) AS max_error
 FROM t GROUP BY table_name, geo_id, dataDate
 """
+
+FEED_FETCH_LEDGER_SQL = """
+WITH r AS (
+  SELECT *, status = 200 AND NOT coalesce(CASE WHEN json_valid(body)
+                                               THEN json_type(body, '$.included') = 'ARRAY' END, false) AS empty
+  FROM feed_responses),
+w AS (
+  SELECT *, count(*) OVER g AS attempts, sum(CASE WHEN status = 200 THEN 1 ELSE 0 END) OVER g AS successes,
+         sum(CASE WHEN empty THEN 1 ELSE 0 END) OVER g AS empty_ok,
+         min(fetched_at) OVER g AS first_fetched_at, max(fetched_at) OVER g AS last_fetched_at,
+         row_number() OVER (g ORDER BY fetched_at DESC, response_id DESC, status DESC, window_end DESC) AS rn
+  FROM r WINDOW g AS (PARTITION BY category, widget, geo_id, window_start))
+SELECT category, widget, geo_id, window_start, window_end, attempts, CAST(successes AS BIGINT) AS successes,
+       CAST(empty_ok AS BIGINT) AS empty_ok, first_fetched_at, last_fetched_at, status AS last_status
+FROM w WHERE rn = 1
+"""
+
+FEED_MISSING_WINDOWS_SQL = FEED_POINTS_CTE + """
+, usable AS (SELECT DISTINCT category, widget, geo_id, date_trunc('month', window_start) AS m
+             FROM parsed WHERE len(pts) > 0),
+rng AS (SELECT category, widget, geo_id, min(date_trunc('month', window_start)) AS f,
+               max(date_trunc('month', window_start)) AS l
+        FROM feed_responses GROUP BY category, widget, geo_id),
+months AS (SELECT category, widget, geo_id,
+                  CAST(unnest(range(f, l + INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS TIMESTAMP) AS month_start
+           FROM rng)
+SELECT mo.category, mo.widget, mo.geo_id, mo.month_start FROM months mo
+WHERE NOT EXISTS (SELECT 1 FROM usable u
+                  WHERE u.category IS NOT DISTINCT FROM mo.category AND u.widget IS NOT DISTINCT FROM mo.widget
+                    AND u.geo_id IS NOT DISTINCT FROM mo.geo_id AND u.m = mo.month_start)
+"""

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from enerlake.plans.features import BUILD_ENERGY_FEATURES_SQL
+
 LABEL = "energy_per_contract"
 NON_FEATURES = ("dataDate", "province", "municipality")
 DESCRIPTIVE = ["dataDate", "selfConsumption", "municipality", "sector", "fare"]
@@ -282,3 +284,24 @@ def fingerprint(df: DataFrame) -> str:
     """Content digest of a DataFrame: row count and XOR of row hashes."""
     r = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*df.columns)).alias("h")).first()
     return f"{r['n']}-{(r['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
+# Plain SQL of the training-set summary and of the feature/target pairs over
+# the feature table, used to check the jobs against an independent engine.
+# The seven model features of the feature table, in column order.
+SQL_MODEL_FEATURES = ["sumPower_kW", "sumPouredEnergy_kWh", "sumContracts_x", "sumContracts_y", "sumEnergy_kWh",
+                      "selfConsumption_encoded", "power_per_contract"]
+
+
+def _over_features(body: str) -> str:
+    return "WITH f AS (" + BUILD_ENERGY_FEATURES_SQL + ")\n" + body
+
+
+TRAINING_SET_SUMMARY_SQL = _over_features(
+    "SELECT count(*) AS rows, count(energy_per_contract) AS labelled, "
+    "count(*) - count(energy_per_contract) AS dropped, "
+    "[" + ", ".join(f"'{n}'" for n in SQL_MODEL_FEATURES) + "] AS features FROM f")
+
+FEATURE_TARGET_PAIRS_SQL = _over_features("\nUNION ALL\n".join(
+    f"SELECT dataDate, selfConsumption, municipality, sector, fare, '{n}' AS feature, "
+    f"CAST({n} AS DOUBLE) AS value, energy_per_contract FROM f" for n in SQL_MODEL_FEATURES))

@@ -134,12 +134,12 @@ _POINTS_OF_SERIES = ("[{'type': s.attributes.title, 'value': p.\"value\", 'perce
 FEED_POINTS_CTE = """
 WITH ok AS (SELECT * FROM feed_responses WHERE status = 200 AND body IS NOT NULL AND json_valid(body)),
 parsed AS (
-  SELECT response_id, category, widget, geo_id, fetched_at,
+  SELECT response_id, category, widget, geo_id, fetched_at, window_start,
          flatten([flatten([""" + _POINTS_OF_SERIES + """ FOR s IN coalesce(i.attributes.content, [])])
                   FOR i IN coalesce(j.included, [])]) AS pts
   FROM (SELECT *, from_json(body, '""" + _BALANCE_TYPE + """') AS j FROM ok WHERE category = 'balance')
   UNION ALL
-  SELECT response_id, category, widget, geo_id, fetched_at,
+  SELECT response_id, category, widget, geo_id, fetched_at, window_start,
          flatten([""" + _POINTS_OF_SERIES + """ FOR s IN coalesce(j.included, [])]) AS pts
   FROM (SELECT *, from_json(body, '""" + _GENERATION_TYPE + """') AS j FROM ok WHERE category = 'generacion')),
 exploded AS (
