@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enerlake.llm.expressions import let, lower_ascii, text_key
+from enerlake.llm.expressions import let, lower_ascii, other_side, same_document, text_key
 from enerlake.session import ensure_checkpoint_dir
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -20,14 +20,6 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_PHRASES = 100_000
 
 
-def _same_document() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text"))
-
-
-def _renamed(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"doc_id": "_doc", "text_key": "_text"})
-
-
 def words_of(text: str = "text") -> Column:
     """Runs of letters, digits and non-ASCII characters, A-Z in lower case."""
     return F.regexp_extract_all(lower_ascii(F.coalesce(F.col(text), F.lit(""))), F.lit(_WORD), F.lit(0))
@@ -86,10 +78,10 @@ def match_benchmark(docs: DataFrame, items: DataFrame, size: int = 10, slack: in
     starts = (index.join(F.broadcast(ranked) if few else ranked, F.col("term") == F.col("first.term"))
               .select("doc_id", "text_key", "phrase_id", (F.col("at") - F.col("first.offset")).alias("start"), "second"))
     alone = starts.where("second is null").select("doc_id", "text_key", "phrase_id", "start")
-    places = _renamed(index.select("doc_id", "text_key", F.col("term").alias("_term"), F.col("at").alias("_at")))
+    places = other_side(index.select("doc_id", "text_key", F.col("term").alias("_term"), F.col("at").alias("_at")))
     both = (starts.where("second is not null")
             .withColumn("_shift", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
-            .join(places, _same_document() & (F.col("second.term") == F.col("_term"))
+            .join(places, same_document() & (F.col("second.term") == F.col("_term"))
                   & (F.col("start") + F.col("second.offset") + F.col("_shift") == F.col("_at")), "left_semi")
             .select("doc_id", "text_key", "phrase_id", "start"))
     possible = (alone.union(both).join(phrases, "phrase_id")
@@ -110,7 +102,7 @@ def match_benchmark(docs: DataFrame, items: DataFrame, size: int = 10, slack: in
         return F.transform(kept, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
 
     texts = docs.select("doc_id", "text", text_key().alias("text_key"))
-    found = (texts.join(_renamed(possible), _same_document())
+    found = (texts.join(other_side(possible), same_document())
              .select("doc_id", "text_key", let(words_of(), checked).alias("_all"))
              .dropDuplicates(["doc_id", "text_key"])
              .withColumn("_exact", F.filter("_all", lambda m: m["exact"]))
@@ -125,10 +117,10 @@ def match_benchmark(docs: DataFrame, items: DataFrame, size: int = 10, slack: in
              .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
     rows = docs.select("doc_id", text_key().alias("text_key"),
                        F.regexp_count(lower_ascii(F.coalesce("text", F.lit(""))), F.lit(_WORD)).cast("long").alias("n_words"))
-    matched = (found.join(_renamed(named), _same_document(), "left")
+    matched = (found.join(other_side(named), same_document(), "left")
                .select("doc_id", "text_key", "n_hit", "items", "phrases", "near"))
     empty = F.array().cast("array<struct<start: int, end: int>>")
-    return (rows.join(_renamed(matched), _same_document(), "left")
+    return (rows.join(other_side(matched), same_document(), "left")
             .select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     F.coalesce("phrases", empty).alias("phrases"), F.coalesce("near", empty).alias("near")))
@@ -137,4 +129,4 @@ def match_benchmark(docs: DataFrame, items: DataFrame, size: int = 10, slack: in
 def without_benchmark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no phrase of ``size`` words of any benchmark item, all columns kept."""
     hit = match_benchmark(docs, items, size, slack=0).where("n_hit > 0").select("doc_id", "text_key")
-    return docs.withColumn("text_key", text_key()).join(_renamed(hit), _same_document(), "left_anti").select(docs.columns)
+    return docs.withColumn("text_key", text_key()).join(other_side(hit), same_document(), "left_anti").select(docs.columns)

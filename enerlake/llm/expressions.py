@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -28,3 +28,13 @@ def lower_ascii(text: Column) -> Column:
 def text_key(text: str = "text") -> Column:
     """Tells rows that share a ``doc_id`` but not their text apart."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
+def other_side(rows: DataFrame) -> DataFrame:
+    """``rows`` with its document key renamed, to be joined with ``same_document``."""
+    return rows.withColumnsRenamed({"doc_id": "_doc", "text_key": "_text"})
+
+
+def same_document() -> Column:
+    """Join condition between ``doc_id``, ``text_key`` and an ``other_side``; null ids match each other."""
+    return F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text"))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enerlake.llm.graph import connected_components
@@ -175,3 +175,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     found = described.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
                         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document, the smallest id, of each near-duplicate group; all columns kept.
+
+    Rows that share an id are one document, of which the row with the
+    smallest text stays. Rows without an id all stay.
+    """
+    dropped = near_duplicates(docs, size, percent).where(~F.col("kept")).select("doc_id").distinct()
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    left = among(docs, dropped.checkpoint(), "doc_id", "left_anti")
+    if not repeated.head(1):
+        return left.select(docs.columns)
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    once = among(left, repeated, "doc_id").withColumn("_first", first).where("_first = 1")
+    return among(left, repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enerlake.llm import contamination, fingerprints, languages, licenses, near_duplicates, packing, quality, shards
+from enerlake.llm import contamination, fingerprints, languages, licenses, lines, near_duplicates, packing, quality, repeats, shards
 from enerlake.session import work_dir
 from enerlake.tables import read_table
 
@@ -93,3 +93,18 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 per cent of their four-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), size=4, percent=80)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of all documents with each repeated or slightly varied line kept once."""
+    found = lines.remove_repeated_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that start more than once in the corpus."""
+    found = repeats.without_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

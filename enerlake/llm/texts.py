@@ -90,14 +90,19 @@ def packed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def prefix_hash(data: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Running polynomial hash; ``span_hash`` reads the hash of any byte range from it."""
-    up, _ = powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * up[:len(data)], out=total[1:])
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """Running polynomial hash of 64-bit values; ``span_hash`` reads the hash of any range from it."""
+    up, _ = powers(len(values) + 1)
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[:len(values)], out=total[1:])
     return total
 
 
+def prefix_hash(data: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """``running_hash`` of bytes."""
+    return running_hash(codes[data])
+
+
 def span_hash(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte ranges, equal for equal bytes wherever they stand."""
     _, down = powers(len(total))
