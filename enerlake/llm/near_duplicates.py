@@ -24,9 +24,11 @@ from enerlake.llm.texts import (BLANK_SEPARATED, byte_table, mix64, packed, pref
 from enerlake.session import ensure_checkpoint_dir
 
 VALUES, CHUNK = 64, 4
-#: Pairs with at most this many different signature values are sure to meet. A pair at similarity 0.8
-#: differs in 12.8 of 64 on average and exceeds the limit about once in 10 million pairs.
-MOST_DIFFERENT = 2 * (VALUES // CHUNK) - 1
+#: Signature distance up to which pairs are looked at; up to 31 they would be sure to meet. A pair at
+#: similarity 0.8 differs in 12.8 of 64 values on average and in more than 27 about once in 50,000 times.
+MOST_DIFFERENT = 27
+#: Documents of a component that are compared in one task.
+BLOCK = 2_000
 
 _MEMBER, _CODES = byte_table(BLANK_SEPARATED)
 _FACTORS = seeded(VALUES, 23) | np.uint64(1)
@@ -114,27 +116,109 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
-def _across_components(lists: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that met in a list, are near by signature and are not yet in one component."""
-    def pairs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("id", "ascending")])
-        ids, groups = table.column("id").to_numpy(), table.column("component").to_numpy()
-        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
-        last = np.searchsorted(groups, groups, side="right")
-        found = []
-        for i in range(len(ids)):
-            near = (values[last[i]:] != values[i]).sum(axis=1) <= MOST_DIFFERENT
-            other = ids[last[i]:][near]
-            found.append(np.stack([np.full(len(other), ids[i]), other]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    labelled = (lists.join(labels.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    open_ = labelled.join(mixed.where("_low < _high").select("key"), "key", "left_semi")
-    return (open_.join(sets.select("id", "signature"), "id")
-            .groupBy("key").applyInArrow(pairs, "a long, b long").distinct())
+def _near_by_signature(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs within the signature distance."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, VALUES) for c in ("x", "y"))
+            yield batch.select(["a", "b"]).filter(pa.array((a != b).sum(axis=1) <= MOST_DIFFERENT))
+
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(near, "a long, b long"))
+
+
+def _visits_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which documents (``id``) come near a larger component (``host``); rows come sorted by key and component size."""
+    def visits(key: np.ndarray, component: np.ndarray, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+        new = np.concatenate(([True], (key[1:] != key[:-1]) | (component[1:] != component[:-1]), [True]))
+        after = np.flatnonzero(new)[np.cumsum(new[:-1])]  # where the next component begins
+        found: set[tuple[int, int]] = set()
+        for first, end in zip(edges[:-1], edges[1:]):
+            for i in range(first, end):
+                if after[i] == end:
+                    break
+                near = (values[after[i]:end] != values[i]).sum(axis=1) <= MOST_DIFFERENT
+                if near.any():
+                    guest = int(ids[i])
+                    found.update((host, guest) for host in np.unique(component[after[i]:end][near]).tolist())
+        pairs = np.array(list(found), dtype=np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["host", "id"])
+
+    held = [np.zeros(0, dtype=np.int64)] * 3 + [np.zeros((0, VALUES), dtype=np.uint16)]
+    for batch in batches:
+        new = [batch.column(c).to_numpy() for c in ("key", "component", "id")]
+        new.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES))
+        held = [np.concatenate(x) for x in zip(held, new)]
+        cut = int(np.searchsorted(held[0], held[0][-1]))  # the last list may go on in the next batch
+        if cut:
+            yield visits(*(x[:cut] for x in held))
+            held = [x[cut:] for x in held]
+    if len(held[0]):
+        yield visits(*held)
+
+
+def _links_across(lists: DataFrame, sets: DataFrame, labels: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between documents that met in a list and are not in one component yet.
+
+    A document is compared with a whole component in blocks of bounded size,
+    so it is sent once for a block and not once for each member.
+    """
+    labels = labels.withColumnRenamed("node", "id")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    labelled = (lists.join(labels.join(sizes, "component"), "id", "left")
+                .withColumns({"component": F.coalesce("component", "id"), "members": F.coalesce("members", F.lit(1))}))
+    mixed = (labelled.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+             .where("_low < _high").select("key"))
+    visits = (labelled.join(mixed, "key", "left_semi").join(sets.select("id", "signature"), "id")
+              .repartition("key").sortWithinPartitions("key", "members", "component", "id")
+              .select("key", "component", "id", "signature")
+              .mapInArrow(_visits_in_lists, "host long, id long").distinct().checkpoint())
+
+    hosts = visits.groupBy("host").agg(F.count(F.lit(1)).alias("guests"))
+    alone = hosts.select(F.col("host").alias("id"), F.col("host").alias("component")).join(labels, "id", "left_anti")
+    members = labels.select("id", "component").union(alone).join(hosts.withColumnRenamed("host", "component"), "component")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    part = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    count = members.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    own = members.select("id", F.col("component").alias("host"), F.lit(False).alias("guest"), "guests").join(
+        count.withColumnRenamed("component", "host"), "host")
+    guests = visits.join(hosts, "host").join(count.withColumnRenamed("component", "host"), "host")
+    cells = (own.select("host", "id", "guest", part(F.col("members")).alias("row"), every(F.col("guests")).alias("column"))
+             .union(guests.select("host", "id", F.lit(True), every(F.col("members")).alias("row"), part(F.col("guests")))))
+
+    def linked(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        table = table.sort_by([("guest", "ascending"), ("id", "ascending")]).combine_chunks()
+        ids, guest = table.column("id").to_numpy(), table.column("guest").to_numpy()
+        n = int(np.searchsorted(guest, True))
+        sets_, counts = [], []
+        for piece in text_slices(iter(table.select(["text"]).to_batches())):
+            hashes, bounds = distinct_shingles(piece.column("text"), size)
+            sets_.append(hashes)
+            counts.append(np.diff(bounds))
+        hashes, counts = np.concatenate(sets_), np.concatenate(counts)
+        bounds = np.concatenate(([0], np.cumsum(counts)))
+        owner = np.repeat(np.arange(n), counts[:n])
+        order = np.argsort(hashes[:bounds[n]], kind="stable")
+        index, owner = hashes[:bounds[n]][order], owner[order]
+        a, b = [], []
+        for i in range(n, len(ids)):
+            own = hashes[bounds[i]:bounds[i + 1]]
+            first, last = np.searchsorted(index, own, "left"), np.searchsorted(index, own, "right")
+            lengths = last - first
+            at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(first, lengths)
+            common = np.bincount(owner[at], minlength=n)
+            hit = np.flatnonzero((common > 0) & (100 * common >= percent * (counts[:n] + counts[i] - common)))
+            if len(hit):  # the host is one component already, so one link says all
+                a.append(ids[hit[0]])
+                b.append(ids[i])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    texts = among(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), cells.select("id").distinct(), "id")
+    return (cells.join(texts, "id").select("host", "row", "column", "guest", "id", "text")
+            .groupBy("host", "row", "column").applyInArrow(linked, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -164,12 +248,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     heads = lists.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("_high")).where("a < _high")
     lists = lists.join(heads.select("key", "a"), "key").checkpoint()
     # First against the head of each list: that joins most groups without comparing all their pairs.
-    first = _confirmed(lists.where("a <> id").select("a", F.col("id").alias("b")).distinct().checkpoint(), docs, size, percent)
-    links = first.checkpoint()
+    stars = lists.where("a <> id").select("a", F.col("id").alias("b")).distinct()
+    links = _confirmed(_near_by_signature(stars, sets).checkpoint(), docs, size, percent).checkpoint()
     labels = connected_components(links)
     # Then whatever is still apart, so no link between different groups is missed.
-    rest = _across_components(lists.select("key", "id"), sets, labels).checkpoint()
-    more = _confirmed(rest, docs, size, percent)
+    more = _links_across(lists.select("key", "id"), sets, labels.checkpoint(), docs, size, percent)
 
     groups = connected_components(links.union(more).union(copies)).withColumnRenamed("node", "doc_id")
     found = described.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
