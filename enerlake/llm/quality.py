@@ -151,8 +151,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 4000,
             .select("doc_id", "text", "label").toArrow().sort_by("doc_id").combine_chunks())
     if not rows.num_rows:
         return fit_quality(np.zeros((0, FEATURES), np.float32), np.zeros(1, np.int64), np.zeros(0))
-    x, bounds = passage_features(*packed(rows.column("text").combine_chunks()))
-    return fit_quality(x, bounds, rows.column("label").to_numpy())
+    parts = [passage_features(*packed(part.column("text"))) for part in text_slices(iter(rows.to_batches()))]
+    lengths = np.concatenate([np.diff(bounds) for _, bounds in parts])
+    return fit_quality(np.concatenate([x for x, _ in parts]), np.concatenate(([0], np.cumsum(lengths))),
+                       rows.column("label").to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
