@@ -16,6 +16,8 @@ from enerlake.llm.expressions import let
 
 BINS, BITS = 128, 8
 _TRIES = 12
+#: The boundaries of the id ranges stand in the query plan, so their number is limited; larger tables get larger ranges.
+MOST_RANGES = 2_000
 
 
 def _bin(value: Column) -> Column:
@@ -80,7 +82,7 @@ def fingerprint(docs: DataFrame) -> DataFrame:
             .withColumn("fingerprint", packed_hex(F.col("signature"))))
 
 
-def with_next_document(docs: DataFrame, columns: list[str], rows_together: int = 20_000) -> DataFrame:
+def with_next_document(docs: DataFrame, columns: list[str], rows_together: int = 5_000) -> DataFrame:
     """Adds ``next_<column>`` of the document with the next smaller ``doc_id``; the smallest is followed by the largest.
 
     Documents are dealt into ranges of ids, each ordered on its own; the
@@ -89,7 +91,7 @@ def with_next_document(docs: DataFrame, columns: list[str], rows_together: int =
     share an id are ordered by their text.
     """
     keyed = docs.withColumn("_at", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
-    ranges = max(1, keyed.count() // rows_together)
+    ranges = min(MOST_RANGES, max(1, keyed.count() // rows_together))
     found = keyed.agg(F.percentile_approx("_at", [i / ranges for i in range(1, ranges)] or [1.0], 10 * ranges + 100),
                       F.max("_at")).first()
     tops = sorted({*(found[0] or []), found[1]} - {None})  # largest id of each range
