@@ -129,4 +129,4 @@ def match_benchmark(docs: DataFrame, items: DataFrame, size: int = 10, slack: in
 def without_benchmark(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no phrase of ``size`` words of any benchmark item, all columns kept."""
     hit = match_benchmark(docs, items, size, slack=0).where("n_hit > 0").select("doc_id", "text_key")
-    return docs.withColumn("text_key", text_key()).join(other_side(hit), same_document(), "left_anti").select(docs.columns)
+    return docs.join(other_side(hit), same_document(text_key()), "left_anti")

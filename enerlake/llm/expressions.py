@@ -35,6 +35,7 @@ def other_side(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({"doc_id": "_doc", "text_key": "_text"})
 
 
-def same_document() -> Column:
-    """Join condition between ``doc_id``, ``text_key`` and an ``other_side``; null ids match each other."""
-    return F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text"))
+def same_document(key: Column | None = None) -> Column:
+    """Join condition between ``doc_id``, ``text_key`` (or ``key``) and an ``other_side``; null ids match each other."""
+    own = F.col("text_key") if key is None else key
+    return F.col("doc_id").eqNullSafe(F.col("_doc")) & (own == F.col("_text"))

@@ -16,6 +16,7 @@ from enerlake.llm.expressions import let
 
 BINS, BITS = 128, 8
 _TRIES = 12
+_BLANK = " \t\n\x0b\x0c\r"
 #: The boundaries of the id ranges stand in the query plan, so their number is limited; larger tables get larger ranges.
 MOST_RANGES = 2_000
 
@@ -26,12 +27,11 @@ def _bin(value: Column) -> Column:
 
 def shingles(text: Column, size: int = 5) -> Column:
     """Hashes of every run of ``size`` words; a shorter text gives one, a text without words none."""
-    blank = " \t\n\x0b\x0c\r"
-    split = F.split(F.btrim(text, F.lit(blank)), "[ \\t\\n\\x0B\\f\\r]+")
+    split = F.split(F.btrim(text, F.lit(_BLANK)), "[ \\t\\n\\x0B\\f\\r]+")
     hashes = F.transform(split, lambda w: F.xxhash64(w))
     runs = let(hashes, lambda h: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(h) - size + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(h, i, size))))
-    return F.when(F.btrim(text, F.lit(blank)) != "", runs).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.btrim(text, F.lit(_BLANK)) != "", runs).otherwise(F.array().cast("array<bigint>"))
 
 
 def signature(text: Column) -> Column:
@@ -50,7 +50,7 @@ def signature(text: Column) -> Column:
             F.array_min(F.transform(kept, lambda y: F.struct(F.xxhash64(b, _bin(y)), y.alias("y"))))["y"])))
 
     packed = let(F.sort_array(shingles(text)), lambda s: let(first_of_bins(s), filled))
-    return F.when(F.size(packed) > 0, F.transform(packed, lambda x: x.bitwiseAND((1 << BITS) - 1).cast("smallint")))
+    return F.when(F.btrim(text, F.lit(_BLANK)) != "", F.transform(packed, lambda x: x.bitwiseAND((1 << BITS) - 1).cast("smallint")))
 
 
 def packed_hex(bins: Column) -> Column:
