@@ -29,7 +29,7 @@ import os
 
 from enerlake.session import _warehouse_path, work_dir
 from enerlake.sources import landing as ld
-from enerlake.tables import DATASET_TABLES, read_table, read_tables
+from enerlake.tables import DATASET_TABLES, read_table, read_tables, table_path
 
 
 def _t(spark, folder, name):
@@ -386,14 +386,14 @@ def export_datasets_latin1(spark: SparkSession, folder: str, out_root: str | Non
 
 
 # -- streams -------------------------------------------------------------------
-# Each job streams one table file of ``folder`` from a new checkpoint and
+# Each job streams one table of ``folder`` from a new checkpoint and
 # returns the stored result once everything available has been processed.
 
 def stream_tariff_monthly_totals(spark: SparkSession, folder: str, store_root: str | None = None,
                                  checkpoint: str | None = None) -> DataFrame:
     tariff = _t(spark, folder, "tariff_days")
     store_root = store_root or work_dir(spark, "tariff-totals")
-    stream = st_common.table_stream(spark, folder, tariff.schema, "tariff_days.parquet")
+    stream = st_common.stored_table_stream(spark, table_path(folder, "tariff_days"), tariff.schema)
     st_tariff.start_tariff_totals_stream(spark, stream, store_root,
                                          checkpoint or st_common.stream_checkpoint(spark, "tariff-totals"))
     return st_tariff.read_tariff_totals(spark, store_root)
@@ -403,7 +403,7 @@ def stream_feed_observations(spark: SparkSession, folder: str, store_root: str |
                              checkpoint: str | None = None) -> DataFrame:
     responses = _t(spark, folder, "feed_responses")
     store_root = store_root or work_dir(spark, "feed-observations")
-    stream = st_common.table_stream(spark, folder, responses.schema, "feed_responses.parquet")
+    stream = st_common.stored_table_stream(spark, table_path(folder, "feed_responses"), responses.schema)
     st_feeds.start_feed_observation_stream(spark, stream, store_root,
                                            checkpoint or st_common.stream_checkpoint(spark, "feed-observations"))
     return st_feeds.read_feed_observations(spark, store_root)
@@ -413,7 +413,7 @@ def stream_landed_files(spark: SparkSession, folder: str, out_root: str | None =
                         checkpoint: str | None = None) -> DataFrame:
     files = _t(spark, folder, "landed_files")
     out_root = out_root or work_dir(spark, "landing-stream")
-    stream = st_common.table_stream(spark, folder, files.schema, "landed_files.parquet")
+    stream = st_common.stored_table_stream(spark, table_path(folder, "landed_files"), files.schema)
     st_landing.start_landing_stream(spark, stream, out_root,
                                     checkpoint or st_common.stream_checkpoint(spark, "landing-stream"))
     return st_landing.read_landing_reports(spark, out_root)

@@ -58,9 +58,10 @@ def load_feeds(spark: SparkSession, feeds: DataFrame, store_root: str, start: st
     fetched = fetch_responses(requests, transport, partitions).checkpoint(eager=True)
     store_feed_observations(spark, fetched.select(*RESPONSE_COLUMNS), store_root)
     answered = (fetched.where(F.col("status") == 200).groupBy(*FEED)
-                .agg(F.max("window_start").alias("_last")))
-    next_month = F.add_months(F.trunc(F.col("_last"), "month"), 1).cast("timestamp")
-    markers = answered.select(*FEED, format_minute(next_month).alias("last_processed"),
+                .agg(F.max("window_end").alias("_last")))
+    # After a whole month this is the next one; a month that was cut short is fetched again and completed.
+    following = F.col("_last") + F.expr("INTERVAL 1 MINUTE")
+    markers = answered.select(*FEED, format_minute(following).alias("last_processed"),
                               F.current_timestamp().alias("saved_at"))
     markers.write.mode("append").parquet(markers_path)
     return fetched.select(*FEED, "window_start", "window_end", "status")

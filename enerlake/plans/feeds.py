@@ -57,14 +57,21 @@ def observations_of(responses: DataFrame, table: str, geo_id: int | None = None)
 def store_feed_observations(spark: SparkSession, responses: DataFrame, store_root: str) -> dict[str, int]:
     """Insert observations not stored yet into one table per feed.
 
-    Raw responses are landed first (by ``response_id``, once), then parsed.
+    Raw responses are landed first (by ``response_id``, once), then parsed, and
+    noted as parsed only once their observations are stored. A run that was
+    stopped in between is made up for by the next one.
     Within the batch the first fetched version of each identity wins; an
     identity already stored is never replaced, so a rerun changes nothing.
     Returns the number of new rows per table.
     """
     raw_path = os.path.join(store_root, "raw_responses")
-    landed = _append_new(spark, responses, raw_path, ["response_id"])
-    batch = ingest_feed_observations(landed)
+    parsed_path = os.path.join(store_root, "parsed_responses")
+    _append_new(spark, responses, raw_path, ["response_id"])
+    landed = _read_if_exists(spark, raw_path)
+    if landed is None:
+        return {}
+    pending = _anti_join_stored(spark, landed, parsed_path, ["response_id"]).checkpoint(eager=True)
+    batch = ingest_feed_observations(pending)
     written = {}
     tables = [r[0] for r in batch.select("table_name").distinct().collect()]
     for table in tables:
@@ -74,6 +81,8 @@ def store_feed_observations(spark: SparkSession, responses: DataFrame, store_roo
         written[table] = new.count()
         if written[table]:
             new.write.mode("append").parquet(path)
+    if pending.take(1):
+        pending.select("response_id").write.mode("append").parquet(parsed_path)
     return written
 
 
@@ -166,12 +175,15 @@ def resume_feed_requests(responses: DataFrame, markers: DataFrame, start: str =
     new = (resumed.select(*FEED, F.explode(month_windows(F.col("resume"), end_ts)).alias("w"))
            .select(*FEED, "w.window_start", "w.window_end", F.lit("new").alias("reason")))
     failed = (responses.groupBy(*FEED, "window_start")
-              .agg(F.max((F.col("status") == 200).cast("int")).alias("ok"))
+              .agg(F.max((F.col("status") == 200).cast("int")).alias("ok"), F.max("window_end").alias("_end"))
               .where(F.col("ok") == 0)
-              .select(*FEED, F.col("window_start").cast("timestamp_ntz").alias("window_start")))
+              .select(*FEED, F.col("window_start").cast("timestamp_ntz").alias("window_start"),
+                      F.col("_end").cast("timestamp_ntz").alias("_end")))
+    month_end = F.col("window_start") + F.expr("INTERVAL 1 MONTH") - F.expr("INTERVAL 1 MINUTE")
+    # A window that starts after the period keeps its own end.
     retry = failed.select(*FEED, "window_start",
-                          F.least(F.col("window_start") + F.expr("INTERVAL 1 MONTH") - F.expr("INTERVAL 1 MINUTE"),
-                                  end_ts).alias("window_end"),
+                          F.when(F.col("window_start") > end_ts, F.col("_end"))
+                          .otherwise(F.least(month_end, end_ts)).alias("window_end"),
                           F.lit("retry").alias("reason"))
     retry = retry.join(new.select(*FEED, "window_start"),
                        on=[retry[c].eqNullSafe(new[c]) for c in FEED + ["window_start"]], how="left_anti")

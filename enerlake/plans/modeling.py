@@ -281,9 +281,10 @@ def standardize_features(features: DataFrame, names: list[str], train: DataFrame
 
 
 def fingerprint(df: DataFrame) -> str:
-    """Content digest of a DataFrame: row count and XOR of row hashes."""
-    r = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*df.columns)).alias("h")).first()
-    return f"{r['n']}-{(r['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    """Content digest of a DataFrame: row count and sum of row hashes, so that repeated rows count each time."""
+    hashes = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(hashes).alias("h")).first()
+    return f"{r['n']}-{int(r['h'] or 0) & 0xFFFFFFFFFFFFFFFFFFFFFFFF:024x}"
 
 
 # Plain SQL of the training-set summary and of the feature/target pairs over

@@ -165,7 +165,7 @@ def unemployment_monthly_by_province(unemployment: DataFrame) -> DataFrame:
          .agg(F.sum("total_paro_registrado").alias("paro_total"),
               F.count_distinct("codigo_municipio").alias("municipalities"),
               F.count(F.when(F.col("total_paro_registrado").isNull(), 1)).alias("suppressed")))
-    year_later = F.date_format(F.add_months(F.to_date("codigo_mes", "yyyyMM"), 12), "yyyyMM")
+    year_later = F.date_format(F.add_months(F.try_to_date("codigo_mes", "yyyyMM"), 12), "yyyyMM")
     prev = m.select("codigo_provincia", year_later.alias("codigo_mes"), F.col("paro_total").alias("_prev"))
     out = m.join(prev, on=["codigo_provincia", "codigo_mes"], how="left")
     return out.select("codigo_provincia", "codigo_mes", "paro_total", "municipalities", "suppressed",

@@ -43,8 +43,3 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def rows_of(df, order=None):
-    """Rows as sorted tuples, for order-free comparison."""
-    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))

@@ -10,7 +10,7 @@ from enerlake.operators.ordinals import with_row_index
 from enerlake.plans.exports import export_datasets_latin1, export_features_csv
 from enerlake.sinks.csv import export_latin1
 
-from conftest import rows_of
+from row_sets import rows_of
 
 # Made-up rows with awkward text: separators, quotes, line breaks, blanks.
 ODD = [

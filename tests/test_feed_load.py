@@ -54,6 +54,25 @@ def test_load_retries_failed_windows_and_moves_markers(spark, scratch):
     assert third.count() == 0
 
 
+def test_month_cut_short_is_completed_by_the_next_load(spark, scratch):
+    feeds = spark.createDataFrame(FEEDS[:1], "category string, widget string, geo_id bigint")
+    store = os.path.join(scratch, f"feeds-{uuid.uuid4().hex[:8]}")
+    load_feeds(spark, feeds, store, "2023-01-01T00:00", "2023-02-15T00:00", transport=_transport(None), partitions=2)
+    later = load_feeds(spark, feeds, store, "2023-01-01T00:00", "2023-03-31T23:59", transport=_transport(None), partitions=2)
+    assert sorted((str(r["window_start"])[:10], str(r["window_end"])[:10]) for r in later.collect()) == [
+        ("2023-02-01", "2023-02-28"), ("2023-03-01", "2023-03-31")]
+
+
+def test_responses_landed_before_a_stop_are_parsed_by_the_next_run(spark, scratch, sf_small):
+    from enerlake.plans.feeds import ingest_feed_observations, store_feed_observations
+    from enerlake.tables import read_table
+    responses = read_table(spark, sf_small, "feed_responses")
+    store = os.path.join(scratch, f"feeds-{uuid.uuid4().hex[:8]}")
+    responses.write.parquet(os.path.join(store, "raw_responses"))  # what a stopped run leaves
+    store_feed_observations(spark, responses.limit(0), store)
+    assert loaded_observations(spark, store).count() == ingest_feed_observations(responses).count()
+
+
 def test_unreachable_server_is_recorded_not_raised(spark, scratch):
     from enerlake.sources.fetch import http_get
     # A port nothing listens on: the request fails without any answer.

@@ -15,7 +15,7 @@ from enerlake.plans.versions import current_tariff_days
 from enerlake.streaming import common, feeds, landing, tariff
 from enerlake.tables import read_table
 
-from conftest import rows_of
+from row_sets import rows_of
 
 TARIFF_SCHEMA = ("dataDate date, community string, province string, municipality string, sector string, "
                  "fare string, sumContracts bigint, sumEnergy_kWh double, source_file string, loaded_at timestamp")
@@ -105,3 +105,11 @@ def test_landing_stream_equals_batch_load(spark, scratch, sf_small):
         path_s, path_b = os.path.join(out, dataset), os.path.join(batch_out, dataset)
         if os.path.exists(path_b):
             assert spark.read.parquet(path_s).count() == spark.read.parquet(path_b).count()
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch, sf_small):
+    from enerlake import jobs
+    from enerlake.tables import read_table
+    folder = os.path.join(scratch, "as-folder")
+    read_table(spark, sf_small, "tariff_days").repartition(3).write.parquet(os.path.join(folder, "tariff_days.parquet"))
+    assert jobs.stream_tariff_monthly_totals(spark, folder).count() == jobs.monthly_tariff_energy(spark, folder).count() > 0

@@ -6,7 +6,7 @@ import datetime as dt
 
 from enerlake.operators.versions import first_per_key, latest_per_key
 
-from conftest import rows_of
+from row_sets import rows_of
 
 
 def _brute(rows, key_idx, order_idx, pick_latest):
