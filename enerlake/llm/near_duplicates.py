@@ -79,7 +79,7 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _chunk_lists(sets: DataFrame) -> DataFrame:
-    """Each set (``id``) under the ``key`` of every chunk with one value left out."""
+    """Each set (``id``) under the ``key`` of every chunk with one value left out; ``key`` modulo ``VALUES`` is that value's place."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = (seeded(VALUES, 31) | np.uint64(1)).reshape(-1, CHUNK)
         for batch in batches:
@@ -87,7 +87,7 @@ def _chunk_lists(sets: DataFrame) -> DataFrame:
             parts = (values.reshape(-1, VALUES // CHUNK, CHUNK) + np.uint64(1)) * weights
             mixed = mix64(parts)
             names = np.arange(VALUES, dtype=np.uint64).reshape(-1, CHUNK)
-            keys = mix64(mixed.sum(axis=2, keepdims=True) - mixed + names)
+            keys = mix64(mixed.sum(axis=2, keepdims=True) - mixed + names) // np.uint64(VALUES) * np.uint64(VALUES) + names
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.reshape(-1).view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), VALUES))],
                 names=["key", "id"])
@@ -139,8 +139,13 @@ def _visits_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             for i in range(first, end):
                 if after[i] == end:
                     break
-                near = (values[after[i]:end] != values[i]).sum(axis=1) <= MOST_DIFFERENT
+                equal = values[after[i]:end] == values[i]
+                near = equal.sum(axis=1) >= VALUES - MOST_DIFFERENT
                 if near.any():
+                    # Most near pairs meet in many lists; only the first of them reports the pair.
+                    chunks = equal[near].reshape(-1, VALUES // CHUNK, CHUNK)
+                    meets = (chunks.sum(axis=2, keepdims=True) - chunks == CHUNK - 1).reshape(-1, VALUES)
+                    near[near] = meets.argmax(axis=1) == key[i] % VALUES
                     guest = int(ids[i])
                     found.update((host, guest) for host in np.unique(component[after[i]:end][near]).tolist())
         pairs = np.array(list(found), dtype=np.int64).reshape(-1, 2)
