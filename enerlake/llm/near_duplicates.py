@@ -5,7 +5,8 @@ of many minimum hashes; similar sets differ in few of them. To find all pairs
 up to a given number of differences, the signature is cut into chunks. By the
 pigeonhole principle one chunk of such a pair differs in at most one value, so
 each chunk is listed once with each of its values left out, and the pair
-meets in one of these lists. Pairs that meet are confirmed on their full sets.
+meets in one of these lists. Further values weed out most pairs that are not
+similar enough, and what is left is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,11 +28,13 @@ VALUES, CHUNK = 64, 4
 #: Signature distance up to which pairs are looked at; up to 31 they would be sure to meet. A pair at
 #: similarity 0.8 differs in 12.8 of 64 values on average and in more than 27 about once in 50,000 times.
 MOST_DIFFERENT = 27
+#: Values of 8 bits that are only compared, and the distance limit over all values, again for one lost pair in 50,000.
+FURTHER, MOST_DIFFERENT_IN_ALL = 128, 62
 #: Documents of a component that are compared in one task.
 BLOCK = 2_000
 
 _MEMBER, _CODES = byte_table(BLANK_SEPARATED)
-_FACTORS = seeded(VALUES, 23) | np.uint64(1)
+_FACTORS = seeded(VALUES + FURTHER, 23) | np.uint64(1)
 
 
 def distinct_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,11 +51,17 @@ def distinct_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``VALUES`` 16-bit values per set; the sets begin at ``starts`` and are not empty."""
-    out = np.empty((len(starts), VALUES), dtype=np.uint16)
+    """``VALUES`` values of 16 and ``FURTHER`` of 8 bits per set, as bytes; the sets begin at ``starts`` and are not empty."""
+    lowest = np.empty((len(starts), len(_FACTORS)), dtype=np.uint16)
     for k, factor in enumerate(_FACTORS):
-        out[:, k] = (np.minimum.reduceat(hashes * factor, starts) >> np.uint64(20)).astype(np.uint16)
-    return out
+        lowest[:, k] = (np.minimum.reduceat(hashes * factor, starts) >> np.uint64(20)).astype(np.uint16)
+    return np.hstack((np.ascontiguousarray(lowest[:, :VALUES]).view(np.uint8), lowest[:, VALUES:].astype(np.uint8)))
+
+
+def signature_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 16-bit and the 8-bit values of a column of signatures, one row each."""
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2 * VALUES + FURTHER)
+    return np.ascontiguousarray(rows[:, :2 * VALUES]).view(np.uint16), rows[:, 2 * VALUES:]
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -83,7 +92,7 @@ def _chunk_lists(sets: DataFrame) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = (seeded(VALUES, 31) | np.uint64(1)).reshape(-1, CHUNK)
         for batch in batches:
-            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).astype(np.uint64)
+            values = signature_values(batch.column("signature"))[0].astype(np.uint64)
             parts = (values.reshape(-1, VALUES // CHUNK, CHUNK) + np.uint64(1)) * weights
             mixed = mix64(parts)
             names = np.arange(VALUES, dtype=np.uint64).reshape(-1, CHUNK)
@@ -120,8 +129,10 @@ def _near_by_signature(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs within the signature distance."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, VALUES) for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array((a != b).sum(axis=1) <= MOST_DIFFERENT))
+            (a, more_a), (b, more_b) = (signature_values(batch.column(c)) for c in ("x", "y"))
+            apart = (a != b).sum(axis=1)
+            in_all = apart + (more_a != more_b).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array((apart <= MOST_DIFFERENT) & (in_all <= MOST_DIFFERENT_IN_ALL)))
 
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
@@ -130,7 +141,7 @@ def _near_by_signature(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _visits_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which documents (``id``) come near a larger component (``host``); rows come sorted by key and component size."""
-    def visits(key: np.ndarray, component: np.ndarray, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    def visits(key: np.ndarray, component: np.ndarray, ids: np.ndarray, values: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
         edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
         new = np.concatenate(([True], (key[1:] != key[:-1]) | (component[1:] != component[:-1]), [True]))
         after = np.flatnonzero(new)[np.cumsum(new[:-1])]  # where the next component begins
@@ -140,7 +151,9 @@ def _visits_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 if after[i] == end:
                     break
                 equal = values[after[i]:end] == values[i]
-                near = equal.sum(axis=1) >= VALUES - MOST_DIFFERENT
+                apart = VALUES - equal.sum(axis=1)
+                near = apart <= MOST_DIFFERENT
+                near[near] = apart[near] + (more[after[i]:end][near] != more[i]).sum(axis=1) <= MOST_DIFFERENT_IN_ALL
                 if near.any():
                     # Most near pairs meet in many lists; only the first of them reports the pair.
                     chunks = equal[near].reshape(-1, VALUES // CHUNK, CHUNK)
@@ -151,10 +164,10 @@ def _visits_in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         pairs = np.array(list(found), dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["host", "id"])
 
-    held = [np.zeros(0, dtype=np.int64)] * 3 + [np.zeros((0, VALUES), dtype=np.uint16)]
+    held = [np.zeros(0, dtype=np.int64)] * 3 + [np.zeros((0, VALUES), np.uint16), np.zeros((0, FURTHER), np.uint8)]
     for batch in batches:
         new = [batch.column(c).to_numpy() for c in ("key", "component", "id")]
-        new.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES))
+        new.extend(signature_values(batch.column("signature")))
         held = [np.concatenate(x) for x in zip(held, new)]
         cut = int(np.searchsorted(held[0], held[0][-1]))  # the last list may go on in the next batch
         if cut:
@@ -192,7 +205,8 @@ def _links_across(lists: DataFrame, sets: DataFrame, labels: DataFrame, docs: Da
         count.withColumnRenamed("component", "host"), "host")
     guests = visits.join(hosts, "host").join(count.withColumnRenamed("component", "host"), "host")
     cells = (own.select("host", "id", "guest", part(F.col("members")).alias("row"), every(F.col("guests")).alias("column"))
-             .union(guests.select("host", "id", F.lit(True), every(F.col("members")).alias("row"), part(F.col("guests")))))
+             .union(guests.select("host", "id", F.lit(True), every(F.col("members")).alias("row"), part(F.col("guests"))))
+             .checkpoint())
 
     def linked(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by([("guest", "ascending"), ("id", "ascending")]).combine_chunks()
