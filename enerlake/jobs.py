@@ -247,16 +247,16 @@ def list_dataset_files(spark: SparkSession, folder: str) -> DataFrame:
         "dataset", "path", "length", "modificationTime")
 
 
-def ingest_selfconsumption_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ig.ingest_selfconsumption_files(_t(spark, folder, "landed_files"))
+def ingest_selfconsumption_files(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return ig.ingest_selfconsumption_files(spark, _t(spark, folder, "landed_files"), out_root or work_dir(spark, "selfconsumption-files"))
 
 
-def ingest_tariff_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ig.ingest_tariff_files(_t(spark, folder, "landed_files"))
+def ingest_tariff_files(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return ig.ingest_tariff_files(spark, _t(spark, folder, "landed_files"), out_root or work_dir(spark, "tariff-files"))
 
 
-def ingest_unemployment_files(spark: SparkSession, folder: str) -> DataFrame:
-    return ig.ingest_unemployment_files(_t(spark, folder, "landed_files"))
+def ingest_unemployment_files(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return ig.ingest_unemployment_files(spark, _t(spark, folder, "landed_files"), out_root or work_dir(spark, "unemployment-files"))
 
 
 def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from enerlake.plans import ingest
@@ -49,23 +52,27 @@ def _landed(spark):
     return spark.createDataFrame(rows, FILES_SCHEMA)
 
 
-def test_selfconsumption_rows_drop_the_trailing_field(spark):
-    rows = ingest.ingest_selfconsumption_files(_landed(spark)).orderBy("selfConsumption").collect()
+def _fresh(scratch, name):
+    return os.path.join(scratch, f"{name}-{uuid.uuid4().hex[:8]}")
+
+
+def test_selfconsumption_rows_drop_the_trailing_field(spark, scratch):
+    rows = ingest.ingest_selfconsumption_files(spark, _landed(spark), _fresh(scratch, "selfconsumption")).orderBy("selfConsumption").collect()
     assert [(r["selfConsumption"], r["sumPower_kW"], r["sumContracts"]) for r in rows] == [
         ("Colectivo con excedentes", 4.0, 2), ("Individual sin excedentes", 10.5, 3)]
     assert rows[0]["dataDate"] == dt.date(2023, 7, 1)
 
 
-def test_tariff_rows_bind_by_name_and_decode_latin1(spark):
-    rows = ingest.ingest_tariff_files(_landed(spark)).collect()
+def test_tariff_rows_bind_by_name_and_decode_latin1(spark, scratch):
+    rows = ingest.ingest_tariff_files(spark, _landed(spark), _fresh(scratch, "tariff")).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r["municipality"], r["fare"], r["sector"], r["sumContracts"], r["sumEnergy_kWh"]) == (
         "Gijón", "2.0TD", "Residencial", 100, 250.5)
 
 
-def test_unemployment_headers_normalized_and_suppressed_counts_null(spark):
-    rows = {r["codigo_municipio"]: r for r in ingest.ingest_unemployment_files(_landed(spark)).collect()}
+def test_unemployment_headers_normalized_and_suppressed_counts_null(spark, scratch):
+    rows = {r["codigo_municipio"]: r for r in ingest.ingest_unemployment_files(spark, _landed(spark), _fresh(scratch, "unemployment")).collect()}
     assert rows[33024]["total_paro_registrado"] == 12000
     assert rows[33024]["comunidad_autonoma"] == "Asturias, Principado de"
     assert rows[33004]["total_paro_registrado"] is None
@@ -78,8 +85,7 @@ def test_file_missing_a_key_column_is_rejected(spark):
 
 
 def test_landing_report_and_ordinals(spark, scratch):
-    import os
-    out = os.path.join(scratch, "landing-made-up")
+    out = _fresh(scratch, "landing")
     report = {(r["path"], r["dataset"]): r for r in ingest.ingest_csv_landing(spark, _landed(spark), out).collect()}
     assert report[("/landing/tarifa/2023_07_b.csv", "tarifa")]["status"] == "rejected"
     assert report[("/landing/tarifa/2023_07_b.csv", "tarifa")]["missing"] == ["fare"]
@@ -91,6 +97,37 @@ def test_landing_report_and_ordinals(spark, scratch):
         assert r["idx"] == list(range(len(r["idx"])))
 
 
+def test_load_stopped_before_its_report_stores_every_line_once(spark, scratch, monkeypatch):
+    out = _fresh(scratch, "stopped")
+    late = spark.createDataFrame([_file("/landing/autoconsumo/2023_08.csv", SELF.replace("2023-07", "2023-08"))], FILES_SCHEMA)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "landing_report", lambda parsed: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.ingest_csv_landing(spark, _landed(spark), out)
+    assert ingest.read_dataset_table(spark, out, "autoconsumo").count() == 0
+    for _ in range(2):
+        ingest.ingest_csv_landing(spark, _landed(spark).union(late), out)
+        rows = ingest.read_dataset_table(spark, out, "autoconsumo")
+        assert sorted(r[0] for r in rows.select("source_path").collect()) == [
+            "/landing/autoconsumo/2023_07.csv"] * 2 + ["/landing/autoconsumo/2023_08.csv"] * 2
+    assert not os.path.exists(os.path.join(out, "econ"))
+
+
+def test_columns_without_a_declared_type_are_kept_as_text(spark, scratch):
+    out = _fresh(scratch, "others")
+    text = "note;" + SELF.replace("\n2023", "\n007;2023")
+    ingest.ingest_csv_landing(spark, spark.createDataFrame([_file("/landing/autoconsumo/a.csv", text)], FILES_SCHEMA), out)
+    assert [r["other_columns"] for r in ingest.read_dataset_table(spark, out, "autoconsumo").collect()] == [{"note": "007"}] * 2
+
+
+def test_preview_shows_the_first_lines_in_load_order(spark):
+    found = {(r["dataset"], r["row_index"]): (r["path"], r["line_no"], r["line"])
+             for r in ingest.preview_rows(_landed(spark), 1).collect()}
+    assert found == {("autoconsumo", 0): ("/landing/autoconsumo/2023_07.csv", 2, SELF.split("\n")[1]),
+                     ("tarifa", 0): ("/landing/tarifa/2023_07_a.csv", 2, TARIFF.split("\n")[1]),
+                     ("paro", 0): ("/landing/paro/2023_07.csv", 3, PARO.split("\n")[2])}
+
+
 # Made-up feed bodies: one balance response with two series, one generation
 # response with a missing value array, and a failed fetch.
 BALANCE_BODY = {"included": [{"attributes": {"content": [
