@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from enerlake.operators.joins import left_join_labels
+
 # Unicode white space (Java's \s under the UNICODE_CHARACTER_CLASS flag).
 _LEAD_TRAIL_WS = r"(?U)^\s+|\s+$"
 # The same white space in RE2 syntax, for SQL statements run by other engines.
@@ -73,10 +75,9 @@ def with_normalized_text(df: DataFrame, col: str, out: str, form: str = "nfc_str
     Spark SQL has no Unicode normalization, so a small Arrow-batched Python
     function does it. It runs only over the *distinct* values of the column
     (labels and province spellings are a handful), and the result is joined
-    back; adaptive execution broadcasts that tiny lookup once it has measured
-    it, so the large side is never shuffled for it.
+    back without moving the rows.
     """
     fn = _FORMS[form]
     lookup = (df.select(col).where(F.col(col).isNotNull()).distinct()
               .withColumn(out, fn(F.col(col))))
-    return df.join(lookup, on=col, how="left")
+    return left_join_labels(df, lookup, col)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from enerlake.operators.joins import left_join_labels
+
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank", salt_buckets: int = 32,
@@ -48,5 +50,5 @@ def encode_category(df: DataFrame, col: str, code_col: str, codes: DataFrame | N
     """
     if codes is None:
         codes = category_codes(df, col, code_col)
-    joined = df.join(codes, on=df[col].eqNullSafe(codes[col]), how="left").drop(codes[col])
+    joined = left_join_labels(df, codes, col)
     return joined.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(-1)).cast("int"))

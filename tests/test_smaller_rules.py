@@ -28,3 +28,16 @@ def test_municipality_without_unemployment_figure_does_not_move_the_others(spark
         spark.createDataFrame(rows, schema), econ).collect()}
     assert ranks(known) == {"a": 0.0, "b": 1.0}
     assert ranks([*known, ("c", "z", "2024-01", 5.0, 310, None)]) == {"a": 0.0, "b": 1.0, "z": None}
+
+
+def test_codes_are_attached_without_moving_the_rows(spark):
+    from enerlake.operators.ranking import encode_category
+    rows = spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "label string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        coded = encode_category(rows, "label", "code")
+        assert "BroadcastHashJoin" in coded._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["code"] for r in coded.collect()) == [-1, 0, 1, 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
