@@ -8,6 +8,8 @@ DataFrames and can be used directly on any source.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ from enerlake.streaming import common as st_common
 from enerlake.streaming import feeds as st_feeds
 from enerlake.streaming import landing as st_landing
 from enerlake.streaming import tariff as st_tariff
-import os
 
 from enerlake.session import _warehouse_path, work_dir
 from enerlake.sources import landing as ld
@@ -38,22 +39,36 @@ def _t(spark, folder, name):
 
 # -- current versions ------------------------------------------------------
 
-def current_tariff_days(spark: SparkSession, folder: str) -> DataFrame:
+def _current_tariff(spark: SparkSession, folder: str) -> DataFrame:
     return vs.current_tariff_days(_t(spark, folder, "tariff_days"))
 
 
-def current_selfconsumption_days(spark: SparkSession, folder: str) -> DataFrame:
+def _current_selfconsumption(spark: SparkSession, folder: str) -> DataFrame:
     return vs.current_selfconsumption_days(_t(spark, folder, "selfconsumption_days"))
 
 
+def current_tariff_days(spark: SparkSession, folder: str, stored_path: str | None = None) -> DataFrame:
+    """Merge the delivered tariff rows into the current table at ``stored_path`` (a new one by default)."""
+    return vs.store_tariff_days(spark, _t(spark, folder, "tariff_days"),
+                                stored_path or work_dir(spark, "current-tariff-days"))
+
+
+def current_selfconsumption_days(spark: SparkSession, folder: str, stored_path: str | None = None) -> DataFrame:
+    """Merge the delivered self-consumption rows into the current table at ``stored_path`` (a new one by default)."""
+    return vs.store_selfconsumption_days(spark, _t(spark, folder, "selfconsumption_days"),
+                                         stored_path or work_dir(spark, "current-selfconsumption-days"))
+
+
 def econ_latest_release(spark: SparkSession, folder: str) -> DataFrame:
     return vs.econ_latest_release(_t(spark, folder, "econ_indicators"))
 
 
 # -- energy features and enrichments ----------------------------------------
 
-def build_energy_features(spark: SparkSession, folder: str) -> DataFrame:
-    return ft.build_energy_features(_t(spark, folder, "selfconsumption_days"), _t(spark, folder, "tariff_days"))
+def build_energy_features(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Build and save the feature table; its type codes stay the same for every build below ``store_root``."""
+    return ft.store_energy_features(spark, _t(spark, folder, "selfconsumption_days"), _t(spark, folder, "tariff_days"),
+                                    store_root or work_dir(spark, "energy-features"))
 
 
 def join_unemployment_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,12 +96,19 @@ def flatten_generation_responses(spark: SparkSession, folder: str) -> DataFrame:
     return src_feeds.flatten_generation_responses(_t(spark, folder, "feed_responses"))
 
 
-def ingest_feed_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return fd.ingest_feed_observations(_t(spark, folder, "feed_responses"))
+def ingest_feed_observations(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Land the responses, add observations not stored yet to one table per feed, and return all stored ones."""
+    responses = _t(spark, folder, "feed_responses")
+    store_root = store_root or work_dir(spark, "feed-tables")
+    fd.store_feed_observations(spark, responses, store_root)
+    stored = fd.read_stored_observations(spark, store_root)
+    return fd.ingest_feed_observations(responses.limit(0)) if stored is None else stored
 
 
-def latest_feed_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return fd.latest_feed_observations(_t(spark, folder, "feed_responses"))
+def latest_feed_observations(spark: SparkSession, folder: str, stored_path: str | None = None) -> DataFrame:
+    """Upsert the latest version of every observation into the feed tables at ``stored_path`` (new ones by default)."""
+    return fd.store_latest_observations(spark, _t(spark, folder, "feed_responses"),
+                                        stored_path or work_dir(spark, "latest-observations"))
 
 
 def feed_request_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,11 +150,11 @@ def renewable_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
 # -- tariff and self-consumption analytics ----------------------------------
 
 def monthly_tariff_energy(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.monthly_tariff_energy(current_tariff_days(spark, folder))
+    return tf.monthly_tariff_energy(_current_tariff(spark, folder))
 
 
 def municipality_monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.municipality_monthly_energy(current_tariff_days(spark, folder))
+    return tf.municipality_monthly_energy(_current_tariff(spark, folder))
 
 
 def top_municipalities_energy_per_contract(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,15 +162,15 @@ def top_municipalities_energy_per_contract(spark: SparkSession, folder: str) ->
 
 
 def fare_mix_share(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.fare_mix_share(current_tariff_days(spark, folder))
+    return tf.fare_mix_share(_current_tariff(spark, folder))
 
 
 def rolling_7day_tariff_energy(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.rolling_7day_tariff_energy(current_tariff_days(spark, folder))
+    return tf.rolling_7day_tariff_energy(_current_tariff(spark, folder))
 
 
 def energy_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.energy_outlier_days(current_tariff_days(spark, folder))
+    return tf.energy_outlier_days(_current_tariff(spark, folder))
 
 
 def approx_distinct_municipalities(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +178,7 @@ def approx_distinct_municipalities(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_energy_per_contract_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.approx_energy_per_contract_quantiles(current_tariff_days(spark, folder))
+    return tf.approx_energy_per_contract_quantiles(_current_tariff(spark, folder))
 
 
 def missing_tariff_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,16 +186,16 @@ def missing_tariff_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_energy_with_econ(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.yearly_energy_with_econ(current_tariff_days(spark, folder), econ_latest_release(spark, folder))
+    return tf.yearly_energy_with_econ(_current_tariff(spark, folder), econ_latest_release(spark, folder))
 
 
 def selfconsumption_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.selfconsumption_monthly_growth(current_selfconsumption_days(spark, folder))
+    return tf.selfconsumption_monthly_growth(_current_selfconsumption(spark, folder))
 
 
 def selfconsumption_vs_tariff_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    return tf.selfconsumption_vs_tariff_contracts(current_selfconsumption_days(spark, folder),
-                                                  current_tariff_days(spark, folder))
+    return tf.selfconsumption_vs_tariff_contracts(_current_selfconsumption(spark, folder),
+                                                  _current_tariff(spark, folder))
 
 
 def unemployment_monthly_by_province(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,8 +230,12 @@ def late_delivered_rows(spark: SparkSession, folder: str) -> DataFrame:
     return qa.late_delivered_rows(_t(spark, folder, "tariff_days"))
 
 
-def quarantine_tariff_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.quarantine_tariff_rows(_t(spark, folder, "tariff_days"))
+def quarantine_tariff_rows(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Write the clean tariff rows and the quarantined ones below ``out_root``; returns the quarantine."""
+    out_root = out_root or work_dir(spark, "checked-tariff-days")
+    clean, quarantine = os.path.join(out_root, "clean"), os.path.join(out_root, "quarantine")
+    qa.split_tariff_rows(_t(spark, folder, "tariff_days"), clean, quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def territory_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +315,7 @@ _MODELS: dict[str, ml.EnergyModels] = {}
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return build_energy_features(spark, folder)
+    return ft.build_energy_features(_t(spark, folder, "selfconsumption_days"), _t(spark, folder, "tariff_days"))
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,13 +398,13 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_features_csv(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Export the feature table as UTF-8 CSV and return the rows read back from the files."""
-    return ex.export_features_csv(spark, build_energy_features(spark, folder),
+    return ex.export_features_csv(spark, _features(spark, folder),
                                   out_root or work_dir(spark, "export-features"))
 
 
 def export_datasets_latin1(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Export every dataset as ISO-8859-1 CSV and report each export."""
-    observations = ingest_feed_observations(spark, folder)
+    observations = fd.ingest_feed_observations(_t(spark, folder, "feed_responses"))
     feeds = {name: observations.where(F.col("table_name") == name)
              for name in (fd.GENERATION_TABLE, fd.BALANCE_TABLE)}
     return ex.export_datasets_latin1(spark, read_tables(spark, folder, ex.INDEXED_DATASETS), feeds,

@@ -9,6 +9,7 @@ contract and a stable code for the self-consumption type.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from enerlake.functions.text import contains_ignore_case
 from enerlake.functions.time import local_day
 from enerlake.operators.joins import left_join_suffixed
 from enerlake.operators.ranking import category_codes, encode_category
+from enerlake.tables import read_if_exists
 
 DEFAULT_PROVINCE = "Asturias"
 DEFAULT_PROVINCE_CODE = 33
@@ -63,27 +65,40 @@ def build_energy_features(selfc: DataFrame, tariff: DataFrame, province: str = D
     return encoded.select(*FEATURE_COLUMNS)
 
 
-def save_feature_table(features: DataFrame, folder: str) -> tuple[str, str]:
-    """Write the feature table and its type codes side by side.
+def new_type_codes(selfc: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Codes of the self-consumption labels in ``selfc`` that are not in ``stored`` yet.
 
-    The codes are stored with the table, so a model trained on it can encode
-    new rows identically. Returns the two paths.
+    New labels are numbered in order after the largest stored code, so no
+    label ever changes its code.
     """
-    table_path = os.path.join(folder, "energy_features")
-    codes_path = os.path.join(folder, "selfconsumption_codes")
-    (features.select("selfConsumption", TYPE_CODE).where(F.col("selfConsumption").isNotNull())
-     .distinct().coalesce(1).write.mode("overwrite").parquet(codes_path))
-    features.write.mode("overwrite").parquet(table_path)
-    return table_path, codes_path
+    if stored is None:
+        return category_codes(selfc, "selfConsumption", TYPE_CODE)
+    labels = selfc.select("selfConsumption").distinct().join(stored, "selfConsumption", "left_anti")
+    new = category_codes(labels, "selfConsumption", TYPE_CODE)
+    used = stored.agg(F.max(TYPE_CODE)).first()[0]
+    return new.withColumn(TYPE_CODE, F.col(TYPE_CODE) + F.lit(-1 if used is None else used) + 1)
 
 
-def load_type_codes(spark: SparkSession, codes_path: str) -> DataFrame:
-    return spark.read.parquet(codes_path)
+def store_energy_features(spark: SparkSession, selfc: DataFrame, tariff: DataFrame, store_root: str,
+                          province: str = DEFAULT_PROVINCE) -> DataFrame:
+    """Build the feature table, save it in a new folder below ``store_root`` and return the saved rows.
+
+    The type codes are kept beside the tables and used again by every later
+    build, so a model trained on one table can read the next. Codes are
+    saved before the table that uses them.
+    """
+    codes_path = os.path.join(store_root, "selfconsumption_codes")
+    new = new_type_codes(province_rows(selfc, province), read_if_exists(spark, codes_path))
+    new.coalesce(1).write.mode("append").parquet(codes_path)
+    features = build_energy_features(selfc, tariff, province, spark.read.parquet(codes_path))
+    table_path = os.path.join(store_root, f"energy_features-{uuid.uuid4().hex[:12]}")
+    features.write.parquet(table_path)
+    return spark.read.parquet(table_path)
 
 
 def type_codes_of(features: DataFrame) -> DataFrame:
-    """Codes of the labels present in a feature table (for a first save)."""
-    return category_codes(features, "selfConsumption", TYPE_CODE)
+    """The labels of a feature table with the codes they have there."""
+    return features.select("selfConsumption", TYPE_CODE).where(F.col("selfConsumption").isNotNull()).distinct()
 
 
 def _focus_selfconsumption(selfc: DataFrame, province: str) -> DataFrame:

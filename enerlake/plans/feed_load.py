@@ -20,7 +20,7 @@ from enerlake.functions.time import format_minute
 from enerlake.plans.feeds import (DEFAULT_BASE_URL, DEFAULT_PERIOD, FEED, read_stored_observations,
                                   request_url, resume_feed_requests, store_feed_observations)
 from enerlake.sources.fetch import RESPONSE_COLUMNS, fetch_responses
-from enerlake.streaming.common import read_if_exists
+from enerlake.tables import read_if_exists
 
 MARKER_COLUMNS = ["category", "widget", "geo_id", "last_processed", "saved_at"]
 RESPONSES_SCHEMA = ("response_id bigint, category string, widget string, geo_id bigint, window_start timestamp, "

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from enerlake.functions.ratios import ratio_or_null
 from enerlake.functions.time import format_minute, month_key, month_windows, parse_minute
 from enerlake.operators.versions import first_per_key, latest_per_key
+from enerlake.plans.versions import upsert_partitions
 from enerlake.sources.feeds import (BALANCE, FEED_POINTS_CTE, OBSERVATION_COLUMNS, has_included,
                                     observation_points, response_points, successful)
+from enerlake.tables import read_if_exists
 
 IDENTITY = ["table_name", "geo_id", "doc_id"]
 FETCH_ORDER = ["fetched_at", "response_id", "pos"]
@@ -54,6 +56,19 @@ def observations_of(responses: DataFrame, table: str, geo_id: int | None = None)
     return obs
 
 
+def store_latest_observations(spark: SparkSession, responses: DataFrame, stored_path: str) -> DataFrame:
+    """Upsert the observations of new responses, the most recent fetch winning, and return all stored ones.
+
+    The store has one folder per feed table and month. An observation's
+    identity contains its time, so a revision always meets the earlier version.
+    """
+    month = F.coalesce(month_key(F.col("dataDate")), F.lit("none"))
+    merged = upsert_partitions(spark, stored_path, _versions(responses).withColumn("month", month),
+                               ["table_name", "month"], IDENTITY, FETCH_ORDER, drop_null_keys=False)
+    stored = read_if_exists(spark, stored_path)
+    return (merged if stored is None else stored).select(*OBSERVATION_COLUMNS)
+
+
 def store_feed_observations(spark: SparkSession, responses: DataFrame, store_root: str) -> dict[str, int]:
     """Insert observations not stored yet into one table per feed.
 
@@ -67,7 +82,7 @@ def store_feed_observations(spark: SparkSession, responses: DataFrame, store_roo
     raw_path = os.path.join(store_root, "raw_responses")
     parsed_path = os.path.join(store_root, "parsed_responses")
     _append_new(spark, responses, raw_path, ["response_id"])
-    landed = _read_if_exists(spark, raw_path)
+    landed = read_if_exists(spark, raw_path)
     if landed is None:
         return {}
     pending = _anti_join_stored(spark, landed, parsed_path, ["response_id"]).checkpoint(eager=True)
@@ -86,17 +101,8 @@ def store_feed_observations(spark: SparkSession, responses: DataFrame, store_roo
     return written
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _anti_join_stored(spark: SparkSession, rows: DataFrame, path: str, keys) -> DataFrame:
-    stored = _read_if_exists(spark, path)
+    stored = read_if_exists(spark, path)
     if stored is None:
         return rows
     cond = [rows[k].eqNullSafe(stored[k]) for k in keys]
@@ -113,7 +119,7 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys) -> DataFr
 def read_stored_observations(spark: SparkSession, store_root: str) -> DataFrame | None:
     parts = []
     for table in (GENERATION_TABLE, BALANCE_TABLE):
-        df = _read_if_exists(spark, os.path.join(store_root, "observations", table))
+        df = read_if_exists(spark, os.path.join(store_root, "observations", table))
         if df is not None:
             parts.append(df.select(*OBSERVATION_COLUMNS))
     if not parts:

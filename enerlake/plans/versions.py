@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from enerlake.functions.time import month_key
 from enerlake.operators.versions import latest_per_key
+from enerlake.session import ensure_checkpoint_dir
+from enerlake.tables import read_if_exists
 
 TARIFF_KEY = ["dataDate", "municipality", "sector", "fare"]
 # Tie-break order after the key, greatest first: when loaded, which file,
@@ -41,32 +43,48 @@ def econ_latest_release(econ: DataFrame) -> DataFrame:
     return latest_per_key(econ, ["Periodo"], ["publicado"])
 
 
-def merge_delivery(spark: SparkSession, stored_path: str, delivery: DataFrame,
-                   keys=TARIFF_KEY, order=TARIFF_ORDER, columns=TARIFF_COLUMNS) -> DataFrame:
-    """Upsert a delivery into a stored table partitioned by ``month``.
+def upsert_partitions(spark: SparkSession, stored_path: str, rows: DataFrame, parts: list[str],
+                      keys: list[str], order: list[str], drop_null_keys: bool = True) -> DataFrame:
+    """Merge rows into a stored table partitioned by ``parts``, the latest version of each key winning.
 
-    Only the months the delivery touches are read (partition pruning) and
-    rewritten (dynamic partition overwrite); other months are untouched.
-    The merged months are checkpointed to the shared checkpoint folder
-    first, because a job may not overwrite the files it is reading. This
-    assumes one writer at a time. Returns the merged rows of those months.
+    Only the partitions that the new rows touch are read (partition pruning)
+    and rewritten (dynamic partition overwrite); all others stay as they are.
+    The merged rows are checkpointed first, because a job may not overwrite
+    the files it is reading. Large partitions are written by several tasks.
+    This assumes one writer at a time. Returns the rows of those partitions.
     """
-    delivery = delivery.select(*columns).withColumn("month", month_key(F.col("dataDate")))
-    months = delivery.select("month").distinct()
-    try:
-        stored = spark.read.parquet(stored_path)
-        stored = stored.join(months, on="month", how="left_semi")
-        both = stored.select(*columns, "month").unionByName(delivery)
-    except Exception as exc:  # first delivery: nothing stored yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        both = delivery
-    merged = latest_per_key(both, keys, order).checkpoint(eager=True)
-    (merged.repartition("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(stored_path))
+    ensure_checkpoint_dir(spark)
+    stored = read_if_exists(spark, stored_path)
+    if stored is not None:
+        touched = rows.select(*parts).distinct()
+        rows = stored.join(touched, on=parts, how="left_semi").select(*rows.columns).unionByName(rows)
+    merged = latest_per_key(rows, keys, order, drop_null_keys).checkpoint()
+    (merged.hint("rebalance", *parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(stored_path))
     return merged
 
 
+def merge_delivery(spark: SparkSession, stored_path: str, delivery: DataFrame,
+                   keys=TARIFF_KEY, order=TARIFF_ORDER, columns=TARIFF_COLUMNS) -> DataFrame:
+    """Upsert a delivery of daily rows into a stored table partitioned by ``month``; returns the months it touched."""
+    delivery = delivery.select(*columns).withColumn("month", month_key(F.col("dataDate")))
+    return upsert_partitions(spark, stored_path, delivery, ["month"], keys, order)
+
+
+def store_tariff_days(spark: SparkSession, delivery: DataFrame, stored_path: str) -> DataFrame:
+    """Merge a delivery of tariff rows into the stored current table and return the whole table."""
+    merged = merge_delivery(spark, stored_path, delivery)
+    stored = read_if_exists(spark, stored_path)
+    return (merged if stored is None else stored).select(*TARIFF_COLUMNS)
+
+
+def store_selfconsumption_days(spark: SparkSession, delivery: DataFrame, stored_path: str) -> DataFrame:
+    """Merge a delivery of self-consumption rows into the stored current table and return the whole table."""
+    merged = merge_delivery(spark, stored_path, delivery, SELF_KEY, SELF_ORDER, SELF_COLUMNS)
+    stored = read_if_exists(spark, stored_path)
+    return (merged if stored is None else stored).select(*SELF_COLUMNS)
+
+
 # Plain SQL statements of the same results over the raw tables, used to
 # check the DataFrame jobs against an independent engine.
 CURRENT_TARIFF_DAYS_SQL = """

@@ -24,7 +24,8 @@ from enerlake.functions.time import month_key
 from enerlake.operators.versions import first_per_key
 from enerlake.plans.feeds import FETCH_ORDER, IDENTITY
 from enerlake.sources.feeds import OBSERVATION_COLUMNS, observation_points
-from enerlake.streaming.common import read_if_exists, run_batches
+from enerlake.streaming.common import run_batches
+from enerlake.tables import read_if_exists
 
 STORED_COLUMNS = OBSERVATION_COLUMNS + ["fetched_at", "pos"]
 
@@ -52,7 +53,7 @@ def apply_feed_batch(spark: SparkSession, batch: DataFrame, store_root: str) ->
         same_identity = [firsts[c].eqNullSafe(earlier[f"s_{c}"]) for c in IDENTITY]
         not_later = _version("s_") <= F.struct(*[firsts[c] for c in FETCH_ORDER])
         firsts = firsts.join(earlier, on=same_identity + [not_later], how="left_anti")
-    (firsts.repartition("table_name", "month").write.mode("append")
+    (firsts.hint("rebalance", "table_name", "month").write.mode("append")
      .partitionBy("table_name", "month").parquet(path))
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from enerlake.plans.tariff import monthly_tariff_energy
 from enerlake.plans.versions import TARIFF_COLUMNS, merge_delivery
-from enerlake.streaming.common import read_if_exists, run_batches
+from enerlake.streaming.common import run_batches
+from enerlake.tables import read_if_exists
 
 TOTAL_COLUMNS = ["community", "month", "sector", "fare", "total_energy_kWh", "contract_days", "days",
                  "energy_per_contract"]
@@ -36,7 +37,7 @@ def apply_tariff_batch(spark: SparkSession, batch: DataFrame, store_root: str) -
         return
     merged = merge_delivery(spark, current_path, delivery)
     totals = monthly_tariff_energy(merged.drop("month"))
-    (totals.select(*TOTAL_COLUMNS).repartition("month").write.mode("overwrite")
+    (totals.select(*TOTAL_COLUMNS).hint("rebalance", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(totals_path))
 
 
