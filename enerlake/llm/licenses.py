@@ -52,6 +52,60 @@ NOTICES = {
         "All rights reserved"],
 }
 
+_ITEM = '<<var;name="bullet";original="1.";match=".{0,1}">>'
+_BSD = ("Redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+        f"conditions are met {_ITEM} Redistributions of source code must retain the above copyright notice this list of conditions "
+        f"and the following disclaimer {_ITEM} Redistributions in binary form must reproduce the above copyright notice this list "
+        "of conditions and the following disclaimer in the documentation and or other materials provided with the distribution ")
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """The notice in source files and the head of the full text."""
+    return [f"free software you can redistribute it and or modify it under the terms of the GNU {name} as published by the Free "
+            f"Software Foundation <<beginOptional>>either<<endOptional>> version {version} of the License",
+            f'GNU {name} Version {version} <<var;name="month";original="June";match="29 June|19 November|June|February">>']
+
+
+#: The wording of common licenses, or the notice that their authors ask for in each file.
+TEXTS = {
+    "mit-text": [
+        "Permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+        "files the Software to deal in the Software without restriction including without limitation the rights to use copy modify "
+        "merge publish distribute sublicense and or sell copies of the Software and to permit persons to whom the Software is "
+        "furnished to do so subject to the following conditions The above copyright notice and this permission notice "
+        "<<beginOptional>>including the next paragraph<<endOptional>> shall be included in all copies or substantial portions of "
+        "the Software"],
+    "isc": [
+        "Permission to use copy modify and <<beginOptional>>or<<endOptional>> distribute this software for any purpose with or "
+        "without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"],
+    "bsd-2-clause": [_BSD + "This software is provided by"],
+    "bsd-3-clause": [
+        _BSD + _ITEM + ' Neither the name of <<var;name="holder";original="the copyright holder";match=".{1,20}">> nor the names of '
+        '<<var;name="whose";original="its";match=".{1,3}">> contributors may be used to endorse or promote products derived from '
+        "this software without specific prior written permission"],
+    "apache-2.0": ["Apache License Version 2.0 January 2004"],
+    "mpl-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License v 2.0",
+        "Mozilla Public License Version 2.0"],
+    "gpl-2.0": _gnu("General Public License", "2"),
+    "gpl-3.0": _gnu("General Public License", "3"),
+    "lgpl-2.1": _gnu("Lesser General Public License", "2.1"),
+    "lgpl-3.0": _gnu("Lesser General Public License", "3"),
+    "agpl-3.0": _gnu("Affero General Public License", "3"),
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "cc0-1.0": ["CC0 1.0 Universal"],
+}
+
+_NC = '<<var;name="nc";original="NonCommercial";match="NonCommercial|Non Commercial">>'
+_SA = '<<var;name="sa";original="ShareAlike";match="ShareAlike|Share Alike">>'
+_ND = '<<var;name="nd";original="NoDerivatives";match="NoDerivatives|NoDerivs|No Derivatives|No Derivs">>'
+for _kind, _terms in {"by": "", "by-sa": _SA, "by-nd": _ND, "by-nc": _NC, "by-nc-sa": f"{_NC} {_SA}", "by-nc-nd": f"{_NC} {_ND}"}.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        if f"cc-{_kind}-{_version}" not in NOTICES:
+            TEXTS[f"cc-{_kind}-{_version}"] = [
+                f"Licensed under <<beginOptional>>a<<endOptional>> CC {_kind} {_version} <<beginOptional>>license<<endOptional>>",
+                f"Creative Commons Attribution {_terms} {_version}"]
+
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _MARK = re.compile(r'<<(beginOptional|endOptional|var)(?:;(?:(?!>>).)*?match="([^"]*)")?[^>]*>>')
 _MEMBER, _ = byte_table(ALPHANUMERIC)
@@ -168,7 +222,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     do not matter. Null and empty texts have no words and no matches. Input
     columns of the new names are replaced.
     """
-    chosen = tuple((k, t) for k, ts in (templates or {**MENTIONS, **NOTICES}).items() for t in ts)
+    chosen = tuple((k, t) for k, ts in templates.items() for t in ts) if templates else tuple(
+        (k, t) for group in (MENTIONS, NOTICES, TEXTS) for k, ts in group.items() for t in ts)
     docs = docs.drop("n_words", "matches")
     kept = docs.columns
     kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
