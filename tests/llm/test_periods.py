@@ -69,8 +69,10 @@ def test_long_texts_and_one_word_repeated(documents):
 def test_odd_rows(odd, documents):
     rows = collapse_runs(odd).collect()
     assert len(rows) == odd.count()
-    assert all(r["runs"] == [] for r in rows)
-    assert sorted(r["collapsed"] for r in rows) == sorted(" ".join((r["text"] or "").split()) for r in odd.collect())
+    assert [[tuple(r) for r in row["runs"]] for row in rows if row["runs"]] == [[(0, 4, 12)]]
+    once = {6: "ÀÉ ß 漢字 🙂"}
+    assert sorted(r["collapsed"] for r in rows) == sorted(
+        once.get(r["doc_id"], " ".join((r["text"] or "").split())) for r in odd.collect())
     clashing = collapse_runs(odd.withColumnRenamed("source", "Runs").withColumnRenamed("lang", "period"))
     assert clashing.columns == ["doc_id", "text", "period", "n_chars", "runs", "collapsed"]
     assert clashing.count() == odd.count()
