@@ -216,8 +216,9 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c.lower() not in ("runs", "collapsed")]
     runs = (periodic_runs(docs).groupBy("doc_id", "text_key")
             .agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs")))
-    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
+    # The text is sent inside its row only.
+    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col("doc_id").cast("long"), text_key().alias("text_key"))
             .join(other_side(runs), same_document(), "left")
-            .select("row", "text", F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs"),
+            .select("row", "row.text", F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs"),
                     F.lit("").alias("collapsed")))
     return rows.mapInArrow(dropped, rows.schema).select("row.*", "runs", "collapsed")
