@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enerlake.plans import feed_load as fl
 from enerlake.plans import feeds as fd
 from enerlake.plans import features as ft
 from enerlake.plans import ingest as ig
@@ -26,10 +27,12 @@ from enerlake.sources import feeds as src_feeds
 from enerlake.streaming import common as st_common
 from enerlake.streaming import feeds as st_feeds
 from enerlake.streaming import landing as st_landing
+from enerlake.streaming import markers as st_markers
 from enerlake.streaming import tariff as st_tariff
 
 from enerlake.session import _warehouse_path, work_dir
 from enerlake.sources import landing as ld
+from enerlake.sources.fetch import answers_from
 from enerlake.tables import DATASET_TABLES, read_table, read_tables, table_path
 
 
@@ -111,6 +114,23 @@ def latest_feed_observations(spark: SparkSession, folder: str, stored_path: str
                                         stored_path or work_dir(spark, "latest-observations"))
 
 
+def resume_feed_load(spark: SparkSession, folder: str, store_root: str | None = None,
+                     first_end: str = "2024-02-15T23:59") -> DataFrame:
+    """Load all feeds up to ``first_end``, then up to the end of the period, and return the stored observations.
+
+    The saved responses answer in place of the service: the first load gets
+    the earliest response of a month, the second one the latest.
+    """
+    responses = _t(spark, folder, "feed_responses")
+    store_root = store_root or work_dir(spark, "feed-load")
+    start, end = fd.DEFAULT_PERIOD
+    for until, latest in ((first_end, False), (end, True)):
+        fl.load_feeds(spark, fd.feeds_of(responses), store_root, start, until,
+                      fetch=lambda requests, latest=latest: answers_from(requests, responses, latest))
+    stored = fl.loaded_observations(spark, store_root)
+    return fd.ingest_feed_observations(responses.limit(0)) if stored is None else stored
+
+
 def feed_request_urls(spark: SparkSession, folder: str) -> DataFrame:
     return fd.feed_request_urls(_t(spark, folder, "feed_responses"))
 
@@ -435,6 +455,16 @@ def stream_feed_observations(spark: SparkSession, folder: str, store_root: str |
     return st_feeds.read_feed_observations(spark, store_root)
 
 
+def stream_feed_markers(spark: SparkSession, folder: str, store_root: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    responses = _t(spark, folder, "feed_responses")
+    store_root = store_root or work_dir(spark, "feed-markers")
+    stream = st_common.stored_table_stream(spark, table_path(folder, "feed_responses"), responses.schema)
+    st_markers.start_marker_stream(spark, stream, store_root,
+                                   checkpoint or st_common.stream_checkpoint(spark, "feed-markers"))
+    return st_markers.read_markers(spark, store_root)
+
+
 def stream_landed_files(spark: SparkSession, folder: str, out_root: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
     files = _t(spark, folder, "landed_files")

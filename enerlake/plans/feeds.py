@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enerlake.functions.ratios import ratio_or_null
 from enerlake.functions.time import format_minute, month_key, month_windows, parse_minute
 from enerlake.operators.versions import first_per_key, latest_per_key
 from enerlake.plans.versions import upsert_partitions
+from enerlake.session import ensure_checkpoint_dir
 from enerlake.sources.feeds import (BALANCE, FEED_POINTS_CTE, OBSERVATION_COLUMNS, has_included,
                                     observation_points, response_points, successful)
+from enerlake.stored import add_rows, added_rows, current_rows, in_units, runs_of
 from enerlake.tables import read_if_exists
 
 IDENTITY = ["table_name", "geo_id", "doc_id"]
@@ -34,13 +37,17 @@ def _versions(responses: DataFrame) -> DataFrame:
     return observation_points(responses).select(*OBSERVATION_COLUMNS, "fetched_at", "pos")
 
 
-def ingest_feed_observations(responses: DataFrame) -> DataFrame:
+def ingest_feed_observations(responses: DataFrame, in_window: bool = False) -> DataFrame:
     """Every observation once, the first fetched version winning.
 
     First means earliest ``fetched_at``, then lowest ``response_id``, then
     first in document order; a grouped ``min`` of the version struct picks it.
+    With ``in_window``, only points of the days that were asked for count.
     """
-    return first_per_key(_versions(responses), IDENTITY, FETCH_ORDER).select(*OBSERVATION_COLUMNS)
+    points = observation_points(responses)
+    if in_window:
+        points = points.where(F.col("dataDate").between(F.to_date("window_start"), F.to_date("window_end")))
+    return first_per_key(points.select(*OBSERVATION_COLUMNS, "fetched_at", "pos"), IDENTITY, FETCH_ORDER).select(*OBSERVATION_COLUMNS)
 
 
 def latest_feed_observations(responses: DataFrame) -> DataFrame:
@@ -56,78 +63,72 @@ def observations_of(responses: DataFrame, table: str, geo_id: int | None = None)
     return obs
 
 
+def _month_of_day() -> Column:
+    return F.coalesce(month_key(F.col("dataDate")), F.lit("none"))
+
+
 def store_latest_observations(spark: SparkSession, responses: DataFrame, stored_path: str) -> DataFrame:
     """Upsert the observations of new responses, the most recent fetch winning, and return all stored ones.
 
     The store has one folder per feed table and month. An observation's
     identity contains its time, so a revision always meets the earlier version.
     """
-    month = F.coalesce(month_key(F.col("dataDate")), F.lit("none"))
-    merged = upsert_partitions(spark, stored_path, _versions(responses).withColumn("month", month),
-                               ["table_name", "month"], IDENTITY, FETCH_ORDER, drop_null_keys=False)
-    stored = read_if_exists(spark, stored_path)
+    units = ["table_name", "month"]
+    merged = upsert_partitions(spark, stored_path, _versions(responses).withColumn("month", _month_of_day()),
+                               units, IDENTITY, FETCH_ORDER, drop_null_keys=False)
+    stored = current_rows(spark, stored_path, units)
     return (merged if stored is None else stored).select(*OBSERVATION_COLUMNS)
 
 
-def store_feed_observations(spark: SparkSession, responses: DataFrame, store_root: str) -> dict[str, int]:
-    """Insert observations not stored yet into one table per feed.
+def raw_path(store_root: str) -> str:
+    return os.path.join(store_root, "raw_responses")
 
-    Raw responses are landed first (by ``response_id``, once), then parsed, and
-    noted as parsed only once their observations are stored. A run that was
-    stopped in between is made up for by the next one.
-    Within the batch the first fetched version of each identity wins; an
-    identity already stored is never replaced, so a rerun changes nothing.
-    Returns the number of new rows per table.
-    """
-    raw_path = os.path.join(store_root, "raw_responses")
-    parsed_path = os.path.join(store_root, "parsed_responses")
-    _append_new(spark, responses, raw_path, ["response_id"])
-    landed = read_if_exists(spark, raw_path)
-    if landed is None:
-        return {}
-    pending = _anti_join_stored(spark, landed, parsed_path, ["response_id"]).checkpoint(eager=True)
-    batch = ingest_feed_observations(pending)
-    written = {}
-    tables = [r[0] for r in batch.select("table_name").distinct().collect()]
-    for table in tables:
-        path = os.path.join(store_root, "observations", table)
-        rows = batch.where(F.col("table_name") == table)
-        new = _anti_join_stored(spark, rows, path, IDENTITY).checkpoint(eager=True)
-        written[table] = new.count()
-        if written[table]:
-            new.write.mode("append").parquet(path)
-    if pending.take(1):
-        pending.select("response_id").write.mode("append").parquet(parsed_path)
-    return written
 
+def land_responses(spark: SparkSession, responses: DataFrame, store_root: str) -> None:
+    """Save the responses that are not saved yet (by ``response_id``) as they came."""
+    stored = added_rows(spark, raw_path(store_root))
+    new = responses if stored is None else responses.join(stored.select("response_id"), "response_id", "left_anti")
+    add_rows(spark, raw_path(store_root), new)
 
-def _anti_join_stored(spark: SparkSession, rows: DataFrame, path: str, keys) -> DataFrame:
-    stored = read_if_exists(spark, path)
-    if stored is None:
-        return rows
-    cond = [rows[k].eqNullSafe(stored[k]) for k in keys]
-    return rows.join(stored.select(*keys), on=cond, how="left_anti")
+
+def store_landed_observations(spark: SparkSession, store_root: str, in_window: bool = False) -> None:
+    """Insert the observations of saved responses that were not taken in yet into one table per feed.
+
+    An identity already stored is never replaced. Since it contains the
+    observation's time, only the months that new observations fall in are read.
+    Responses are marked as taken in last, so what a stopped run left is made up for.
+    """
+    ensure_checkpoint_dir(spark)
+    done_path = os.path.join(store_root, "parsed_runs")
+    done = read_if_exists(spark, done_path)
+    pending = runs_of(spark, raw_path(store_root)) - (set() if done is None else {r["run"] for r in done.collect()})
+    if not pending:
+        return
+    batch = (ingest_feed_observations(added_rows(spark, raw_path(store_root), pending), in_window)
+             .withColumn("month", _month_of_day()).checkpoint())
+    found = batch.select("table_name", "month").distinct().collect()
+    for table in sorted({r["table_name"] for r in found}):
+        path = os.path.join(store_root, "observations", table)
+        new, stored = batch.where(F.col("table_name") == table), added_rows(spark, path)
+        if stored is not None:
+            near = stored.withColumn("month", F.col("month").cast("string")).where(
+                in_units(["month"], [r for r in found if r["table_name"] == table]))
+            known = near.select(*[F.col(c).alias(f"_{c}") for c in IDENTITY])
+            new = new.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in IDENTITY], "left_anti")
+        add_rows(spark, path, new, ["month"])
+    spark.createDataFrame([(run,) for run in sorted(pending)], "run string").coalesce(1).write.mode("append").parquet(done_path)
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, keys) -> DataFrame:
-    new = _anti_join_stored(spark, rows, path, keys).checkpoint(eager=True)
-    if new.take(1):
-        new.write.mode("append").parquet(path)
-    return new
+def store_feed_observations(spark: SparkSession, responses: DataFrame, store_root: str) -> None:
+    """Save new responses, then insert their observations; within them the first fetched version of each identity wins."""
+    land_responses(spark, responses, store_root)
+    store_landed_observations(spark, store_root)
 
 
 def read_stored_observations(spark: SparkSession, store_root: str) -> DataFrame | None:
-    parts = []
-    for table in (GENERATION_TABLE, BALANCE_TABLE):
-        df = read_if_exists(spark, os.path.join(store_root, "observations", table))
-        if df is not None:
-            parts.append(df.select(*OBSERVATION_COLUMNS))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [added_rows(spark, os.path.join(store_root, "observations", table)) for table in (GENERATION_TABLE, BALANCE_TABLE)]
+    parts = [p.select(*OBSERVATION_COLUMNS) for p in parts if p is not None]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def feeds_of(responses: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from enerlake.functions.time import month_key
 from enerlake.operators.versions import latest_per_key
-from enerlake.session import ensure_checkpoint_dir
-from enerlake.tables import read_if_exists
+from enerlake.stored import current_rows, in_units, replace_units
 
 TARIFF_KEY = ["dataDate", "municipality", "sector", "fare"]
 # Tie-break order after the key, greatest first: when loaded, which file,
@@ -47,21 +46,15 @@ def upsert_partitions(spark: SparkSession, stored_path: str, rows: DataFrame, pa
                       keys: list[str], order: list[str], drop_null_keys: bool = True) -> DataFrame:
     """Merge rows into a stored table partitioned by ``parts``, the latest version of each key winning.
 
-    Only the partitions that the new rows touch are read (partition pruning)
-    and rewritten (dynamic partition overwrite); all others stay as they are.
-    The merged rows are checkpointed first, because a job may not overwrite
-    the files it is reading. Large partitions are written by several tasks.
-    This assumes one writer at a time. Returns the rows of those partitions.
+    Only the partitions that the new rows touch are read and written again;
+    all others stay as they are. ``parts`` must be bounded, such as months.
+    Returns the rows of those partitions.
     """
-    ensure_checkpoint_dir(spark)
-    stored = read_if_exists(spark, stored_path)
+    stored = current_rows(spark, stored_path, parts)
     if stored is not None:
-        touched = rows.select(*parts).distinct()
-        rows = stored.join(touched, on=parts, how="left_semi").select(*rows.columns).unionByName(rows)
-    merged = latest_per_key(rows, keys, order, drop_null_keys).checkpoint()
-    (merged.hint("rebalance", *parts).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(stored_path))
-    return merged
+        touched = rows.select(*parts).distinct().collect()
+        rows = stored.where(in_units(parts, touched)).select(*rows.columns).unionByName(rows)
+    return replace_units(spark, stored_path, latest_per_key(rows, keys, order, drop_null_keys), parts)
 
 
 def merge_delivery(spark: SparkSession, stored_path: str, delivery: DataFrame,
@@ -74,14 +67,14 @@ def merge_delivery(spark: SparkSession, stored_path: str, delivery: DataFrame,
 def store_tariff_days(spark: SparkSession, delivery: DataFrame, stored_path: str) -> DataFrame:
     """Merge a delivery of tariff rows into the stored current table and return the whole table."""
     merged = merge_delivery(spark, stored_path, delivery)
-    stored = read_if_exists(spark, stored_path)
+    stored = current_rows(spark, stored_path, ["month"])
     return (merged if stored is None else stored).select(*TARIFF_COLUMNS)
 
 
 def store_selfconsumption_days(spark: SparkSession, delivery: DataFrame, stored_path: str) -> DataFrame:
     """Merge a delivery of self-consumption rows into the stored current table and return the whole table."""
     merged = merge_delivery(spark, stored_path, delivery, SELF_KEY, SELF_ORDER, SELF_COLUMNS)
-    stored = read_if_exists(spark, stored_path)
+    stored = current_rows(spark, stored_path, ["month"])
     return (merged if stored is None else stored).select(*SELF_COLUMNS)
 
 

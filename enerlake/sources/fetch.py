@@ -63,3 +63,22 @@ def fetch_responses(requests: DataFrame, transport: Callable[[str], tuple[int, s
 
     fetched = requests.select(*REQUEST_COLUMNS).repartition(partitions).mapInPandas(fetch, FETCHED_SCHEMA)
     return fetched.withColumn("response_id", F.xxhash64("request_url", "fetched_at")).select(*RESPONSE_COLUMNS)
+
+
+def answers_from(requests: DataFrame, saved: DataFrame, latest: bool = False) -> DataFrame:
+    """Answer requests from responses saved earlier instead of asking the service.
+
+    A request gets its feed's earliest (or ``latest``) response for the same
+    month, by ``fetched_at`` and then ``response_id``; without one it fails
+    with status 0. Returns rows like :func:`fetch_responses`.
+    """
+    feed = ["category", "widget", "geo_id"]
+    month = F.date_trunc("month", F.col("window_start")).cast("date")
+    pick = F.max if latest else F.min
+    best = (saved.groupBy(*[F.col(c).alias(f"_{c}") for c in feed], month.alias("_month"))
+            .agg(pick(F.struct("fetched_at", "response_id", "status", "body")).alias("_answer")))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in feed]
+    return (requests.join(best, [*same, month == F.col("_month")], "left")
+            .select("_answer.response_id", *REQUEST_COLUMNS[:3], F.col("window_start").cast("timestamp").alias("window_start"),
+                    F.col("window_end").cast("timestamp").alias("window_end"), "request_url", "_answer.fetched_at",
+                    F.coalesce("_answer.status", F.lit(NO_ANSWER).cast("bigint")).alias("status"), "_answer.body"))

@@ -3,7 +3,7 @@
 Every micro-batch is upserted into the stored current-version table, which
 is partitioned by month: only the months the batch touches are read and
 rewritten. The totals of exactly those months are then recomputed from the
-merged rows and overwrite their partitions of the totals table. A revision
+merged rows and replace them in the totals table. A revision
 therefore replaces the earlier version's contribution, a repeated row adds
 nothing, late rows simply reopen their month, and replaying a batch after a
 restart rewrites the same partitions with the same content.
@@ -14,12 +14,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from enerlake.plans.tariff import monthly_tariff_energy
 from enerlake.plans.versions import TARIFF_COLUMNS, merge_delivery
+from enerlake.stored import current_rows, replace_units
 from enerlake.streaming.common import run_batches
-from enerlake.tables import read_if_exists
 
 TOTAL_COLUMNS = ["community", "month", "sector", "fare", "total_energy_kWh", "contract_days", "days",
                  "energy_per_contract"]
@@ -37,8 +36,7 @@ def apply_tariff_batch(spark: SparkSession, batch: DataFrame, store_root: str) -
         return
     merged = merge_delivery(spark, current_path, delivery)
     totals = monthly_tariff_energy(merged.drop("month"))
-    (totals.select(*TOTAL_COLUMNS).hint("rebalance", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(totals_path))
+    replace_units(spark, totals_path, totals.select(*TOTAL_COLUMNS), ["month"])
 
 
 def start_tariff_totals_stream(spark: SparkSession, tariff_stream: DataFrame, store_root: str,
@@ -51,9 +49,9 @@ def start_tariff_totals_stream(spark: SparkSession, tariff_stream: DataFrame, st
 def read_tariff_totals(spark: SparkSession, store_root: str) -> DataFrame:
     """The stored monthly totals, one row per community, month, sector and fare."""
     _, totals_path = tariff_totals_paths(store_root)
-    totals = read_if_exists(spark, totals_path)
+    totals = current_rows(spark, totals_path, ["month"])
     if totals is None:
         return spark.createDataFrame([], "community string, month string, sector string, fare string, "
                                          "total_energy_kWh double, contract_days bigint, days bigint, "
                                          "energy_per_contract double")
-    return totals.withColumn("month", F.col("month").cast("string")).select(*TOTAL_COLUMNS)
+    return totals.select(*TOTAL_COLUMNS)

@@ -51,9 +51,9 @@ def test_delivery_rewrites_only_its_months(spark, store):
 
     first = rows(dt.date(2024, 1, 5), 1.0, 1).union(rows(dt.date(2024, 2, 5), 2.0, 1))
     versions.store_tariff_days(spark, first, store)
-    january = glob.glob(f"{store}/month=2024-01/*.parquet")
+    january = glob.glob(f"{store}/run=*/month=2024-01/*.parquet")
     found = versions.store_tariff_days(spark, rows(dt.date(2024, 2, 5), 3.0, 2), store)
-    assert glob.glob(f"{store}/month=2024-01/*.parquet") == january
+    assert glob.glob(f"{store}/run=*/month=2024-01/*.parquet") == january
     assert sorted(r["sumEnergy_kWh"] for r in found.collect()) == [1.0, 3.0]
 
 

@@ -12,13 +12,15 @@ from enerlake.plans.feeds import ingest_feed_observations
 from enerlake.plans.ingest import ingest_csv_landing
 from enerlake.plans.tariff import monthly_tariff_energy
 from enerlake.plans.versions import current_tariff_days
-from enerlake.streaming import common, feeds, landing, tariff
+from enerlake.streaming import common, feeds, landing, markers, tariff
 from enerlake.tables import read_table
 
 from row_sets import rows_of
 
 TARIFF_SCHEMA = ("dataDate date, community string, province string, municipality string, sector string, "
                  "fare string, sumContracts bigint, sumEnergy_kWh double, source_file string, loaded_at timestamp")
+RESPONSES_SCHEMA = ("response_id long, category string, widget string, geo_id long, window_start timestamp, window_end timestamp, "
+                    "request_url string, fetched_at timestamp, status long, body string")
 
 
 def _t(day, hour):
@@ -88,6 +90,42 @@ def test_feed_stream_equals_batch_observations(spark, scratch, sf_small):
     assert before == stored.select("table_name", "geo_id", "doc_id").distinct().count()
 
 
+def test_marker_stream_in_any_order_gives_the_first_missing_day(spark, scratch, sf_small):
+    responses = read_table(spark, sf_small, "feed_responses")
+    want = {}
+    for r in responses.collect():
+        days = want.setdefault((r["category"], r["widget"], r["geo_id"]), [r["window_start"].date(), set()])
+        days[0] = min(days[0], r["window_start"].date())
+        if r["status"] == 200:
+            span = (r["window_end"].date() - r["window_start"].date()).days
+            days[1] |= {r["window_start"].date() + dt.timedelta(i) for i in range(span + 1)}
+    for feed, (day, covered) in want.items():
+        while day in covered:
+            day += dt.timedelta(1)
+        want[feed] = f"{day}T00:00"
+    src, store, ckpt = _fresh(scratch, "msrc"), _fresh(scratch, "mstore"), _fresh(scratch, "mckpt")
+    shuffled = responses.withColumn("response_order", F.xxhash64("response_id"))
+    for _ in _land_chunks(spark, shuffled, src, "response_order", 3):
+        markers.start_marker_stream(spark, common.table_stream(spark, src, responses.schema), store, ckpt)
+    found = markers.read_markers(spark, store)
+    assert {tuple(r)[:3]: r["last_processed"] for r in found.collect()} == want and found.count() == len(want)
+    markers.apply_marker_batch(spark, responses, store)  # all again, as after a stop
+    assert rows_of(markers.read_markers(spark, store)) == rows_of(found)
+
+
+def test_late_answer_that_fills_a_gap_moves_the_marker_past_it(spark, scratch):
+    def answer(i, start, end, status):
+        return (i, "balance", "balance-electrico", 11, dt.datetime(2023, *start), dt.datetime(2023, *end), "url", _t(1, i), status, None)
+
+    store = _fresh(scratch, "mstore")
+    seen = []
+    for row in (answer(1, (3, 1), (3, 31), 200), answer(2, (1, 1), (1, 31), 200), answer(3, (2, 1), (2, 28), 500),
+                answer(4, (2, 1), (2, 15), 200), answer(5, (2, 10), (2, 28), 200)):
+        markers.apply_marker_batch(spark, spark.createDataFrame([row], RESPONSES_SCHEMA), store)
+        seen.append(markers.read_markers(spark, store).first()["last_processed"][:10])
+    assert seen == ["2023-04-01", "2023-02-01", "2023-02-01", "2023-02-16", "2023-04-01"]
+
+
 def test_landing_stream_equals_batch_load(spark, scratch, sf_small):
     files = read_table(spark, sf_small, "landed_files")
     src, out, ckpt = _fresh(scratch, "lsrc"), _fresh(scratch, "lout"), _fresh(scratch, "lckpt")
