@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from enerlake.plans import feed_load as fl
 from enerlake.plans import feeds as fd
 from enerlake.plans import features as ft
+from enerlake.plans import forecast as fc
 from enerlake.plans import ingest as ig
 from enerlake.plans import modeling as ml
 from enerlake.plans import quality as qa
+from enerlake.plans import risk as rk
 from enerlake.plans import tariff as tf
 from enerlake.plans import exports as ex
 from enerlake.plans import poverty as pv
@@ -74,6 +76,16 @@ def build_energy_features(spark: SparkSession, folder: str, store_root: str | No
                                     store_root or work_dir(spark, "energy-features"))
 
 
+def refresh_energy_features(spark: SparkSession, folder: str, store_root: str | None = None,
+                            first_load_end: str = "2022-07-01T00:00:00Z") -> DataFrame:
+    """Build the feature table from what was delivered before ``first_load_end``, then bring it up to date with all rows."""
+    store_root = store_root or work_dir(spark, "energy-features")
+    selfc, tariff = _t(spark, folder, "selfconsumption_days"), _t(spark, folder, "tariff_days")
+    early = F.col("loaded_at") < F.to_timestamp(F.lit(first_load_end))
+    ft.store_energy_features(spark, selfc.where(early), tariff.where(early), store_root)
+    return ft.store_energy_features(spark, selfc, tariff, store_root)
+
+
 def join_unemployment_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return ft.join_unemployment_monthly(_t(spark, folder, "selfconsumption_days"),
                                         _t(spark, folder, "unemployment_months"))
@@ -329,17 +341,25 @@ def ingest_new_landed_files(spark: SparkSession, folder: str, out_root: str | No
                                       out_root or work_dir(spark, "landing-incremental"), since)
 
 
+def salvage_rejected_files(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return ig.salvage_rejected_files(spark, _t(spark, folder, "landed_files"), out_root or work_dir(spark, "landing-salvaged"))
+
+
+def stored_column_inventory(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    return ig.stored_column_inventory(spark, _t(spark, folder, "landed_files"), out_root or work_dir(spark, "landing-columns"))
+
+
 # -- models ------------------------------------------------------------------
 
-_MODELS: dict[str, ml.EnergyModels] = {}
+_MODELS: dict[tuple[str, str], ml.EnergyModels] = {}
 
 
-def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return ft.build_energy_features(_t(spark, folder, "selfconsumption_days"), _t(spark, folder, "tariff_days"))
+def _features(spark: SparkSession, folder: str, codes: DataFrame | None = None) -> DataFrame:
+    return ft.build_energy_features(_t(spark, folder, "selfconsumption_days"), _t(spark, folder, "tariff_days"), type_codes=codes)
 
 
-def _split(spark: SparkSession, folder: str) -> DataFrame:
-    return ml.split_train_holdout(_features(spark, folder))
+def _split(spark: SparkSession, folder: str, codes: DataFrame | None = None) -> DataFrame:
+    return ml.split_train_holdout(_features(spark, folder, codes))
 
 
 def energy_models(spark: SparkSession, folder: str, params: dict | None = None,
@@ -347,26 +367,27 @@ def energy_models(spark: SparkSession, folder: str, params: dict | None = None,
     """Fitted models for the feature table of ``folder``, with the split they used.
 
     Models are saved in a registry folder keyed by a digest of the training
-    data and the settings, together with the type codes of the feature
-    table; a later call on the same data loads them instead of refitting.
+    data and the settings; a later call on the same data loads them instead of
+    refitting. The registry keeps the type codes of all its models, saved
+    before any model that uses them, so a new label doesn't shift the others.
     """
     params = {**ml.GBT_DEFAULTS, **(params or {})}
-    split = _split(spark, folder).checkpoint(eager=True)
-    key = ml.fingerprint(split) + "-" + "-".join(f"{k}{params[k]}" for k in sorted(params))
+    registry = registry or os.path.join(_warehouse_path(spark), "enerlake_models")
+    codes = ft.saved_type_codes(spark, _t(spark, folder, "selfconsumption_days"), os.path.join(registry, "selfconsumption_codes"))
+    split = _split(spark, folder, codes).checkpoint(eager=True)
+    name = ml.fingerprint(split) + "-" + "-".join(f"{k}{params[k]}" for k in sorted(params))
+    key = (spark.sparkContext.applicationId, name)  # models live as long as their session
     if key in _MODELS:
         return _MODELS[key], split
-    registry = registry or os.path.join(_warehouse_path(spark), "enerlake_models")
-    target = os.path.join(registry, key)
+    target = os.path.join(registry, name)
     try:
         models = ml.EnergyModels.load(spark, target)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
                 and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        models = ml.fit_energy_models(split, ml.model_features(_features(spark, folder)), params)
+        models = ml.fit_energy_models(split, ml.model_features(_features(spark, folder, codes)), params)
         models.save(target)
-        ft.type_codes_of(_features(spark, folder)).write.mode("overwrite").parquet(
-            os.path.join(target, "selfconsumption_codes"))
     _MODELS[key] = models
     return models, split
 
@@ -479,3 +500,23 @@ def stream_landed_files(spark: SparkSession, folder: str, out_root: str | None =
 
 def energy_poverty_score(spark: SparkSession, folder: str) -> DataFrame:
     return pv.energy_poverty_score(energy_vs_unemployment(spark, folder), econ_latest_release(spark, folder))
+
+
+# -- municipalities --------------------------------------------------------------
+
+def municipality_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return rk.municipality_risk_profile(
+        _t(spark, folder, "municipality_households"), _t(spark, folder, "territorial_units"), _t(spark, folder, "unemployment_months"),
+        municipality_monthly_energy(spark, folder), energy_poverty_score(spark, folder), flood_exposure_by_municipality(spark, folder))
+
+
+def income_cohort_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return rk.income_cohort_comparison(municipality_risk_profile(spark, folder))
+
+
+def regional_risk_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return rk.regional_risk_comparison(municipality_risk_profile(spark, folder), _t(spark, folder, "territorial_units"))
+
+
+def forecast_municipality_energy(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.forecast_municipality_energy(municipality_monthly_energy(spark, folder))

@@ -9,7 +9,6 @@ contract and a stable code for the self-consumption type.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from enerlake.functions.text import contains_ignore_case
 from enerlake.functions.time import local_day
 from enerlake.operators.joins import left_join_suffixed
 from enerlake.operators.ranking import category_codes, encode_category
+from enerlake.stored import current_rows, in_units, latest_records, replace_units
 from enerlake.tables import read_if_exists
 
 DEFAULT_PROVINCE = "Asturias"
@@ -79,21 +79,46 @@ def new_type_codes(selfc: DataFrame, stored: DataFrame | None) -> DataFrame:
     return new.withColumn(TYPE_CODE, F.col(TYPE_CODE) + F.lit(-1 if used is None else used) + 1)
 
 
+def saved_type_codes(spark: SparkSession, selfc: DataFrame, codes_path: str, province: str = DEFAULT_PROVINCE) -> DataFrame:
+    """The type codes kept at ``codes_path``, after adding those of labels that are new in ``selfc``."""
+    new = new_type_codes(province_rows(selfc, province), read_if_exists(spark, codes_path))
+    new.coalesce(1).write.mode("append").parquet(codes_path)
+    return spark.read.parquet(codes_path)
+
+
+def _day_digests(selfc: DataFrame, tariff: DataFrame) -> DataFrame:
+    """A digest of all rows of each day, which tells whether anything was added, changed or taken away."""
+    sides = [df.select("dataDate", F.xxhash64(F.lit(side), *[F.col(c) for c in sorted(df.columns)]).alias("h"))
+             for side, df in enumerate((selfc, tariff))]
+    return (sides[0].unionByName(sides[1]).groupBy("dataDate")
+            .agg(F.sum(F.col("h").cast("decimal(20,0)")).alias("digest"), F.count(F.lit(1)).alias("source_rows")))
+
+
 def store_energy_features(spark: SparkSession, selfc: DataFrame, tariff: DataFrame, store_root: str,
                           province: str = DEFAULT_PROVINCE) -> DataFrame:
-    """Build the feature table, save it in a new folder below ``store_root`` and return the saved rows.
+    """Bring the feature table saved below ``store_root`` up to date and return it.
 
-    The type codes are kept beside the tables and used again by every later
-    build, so a model trained on one table can read the next. Codes are
-    saved before the table that uses them.
+    Only days whose source rows differ from those of the last build are joined
+    and written again; so a self-consumption row saved without tariff values
+    is replaced once they arrive. The type codes are kept beside the table and
+    saved before the rows that use them, and no label ever changes its code.
     """
-    codes_path = os.path.join(store_root, "selfconsumption_codes")
-    new = new_type_codes(province_rows(selfc, province), read_if_exists(spark, codes_path))
-    new.coalesce(1).write.mode("append").parquet(codes_path)
-    features = build_energy_features(selfc, tariff, province, spark.read.parquet(codes_path))
-    table_path = os.path.join(store_root, f"energy_features-{uuid.uuid4().hex[:12]}")
-    features.write.parquet(table_path)
-    return spark.read.parquet(table_path)
+    codes = saved_type_codes(spark, selfc, os.path.join(store_root, "selfconsumption_codes"), province)
+    path, day = os.path.join(store_root, "energy_features"), ["dataDate"]
+    selfc, tariff = province_rows(selfc, province), province_rows(tariff, province)
+    changed, known = _day_digests(selfc, tariff), latest_records(spark, path, day)
+    if known is not None:
+        known = known.select(F.col("dataDate").alias("_day"), F.col("digest").alias("_digest"), F.col("source_rows").alias("_rows"))
+        same = F.col("digest").eqNullSafe(F.col("_digest")) & F.col("source_rows").eqNullSafe(F.col("_rows"))
+        changed = (changed.join(known, F.col("dataDate") == F.col("_day"), "full").where(~same)
+                   .select(F.coalesce("dataDate", "_day").alias("dataDate"), "digest", "source_rows"))
+        days = changed.select(*day).collect()  # bounded by the calendar
+        changed = changed.where(in_units(day, days))
+        selfc, tariff = selfc.where(in_units(day, days)), tariff.where(in_units(day, days))
+    if known is None or days:
+        replace_units(spark, path, build_energy_features(selfc, tariff, province, codes), day, changed)
+    stored = current_rows(spark, path, day)
+    return build_energy_features(selfc, tariff, province, codes) if stored is None else stored
 
 
 def type_codes_of(features: DataFrame) -> DataFrame:

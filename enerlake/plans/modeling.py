@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from enerlake.operators.ranks import exact_quantiles
 from enerlake.plans.features import BUILD_ENERGY_FEATURES_SQL
 
 LABEL = "energy_per_contract"
@@ -220,15 +221,11 @@ def pd_grid(holdout: DataFrame, feature: str, max_distinct: int = 100,
     The grid has at most ``max_distinct`` values by construction, so it is
     safe to bring to the driver and attach to rows as a literal array.
     """
-    col = F.col(feature).cast("double")
-    stats = holdout.agg(F.count_distinct(col).alias("n"),
-                        F.percentile(col, F.array(F.lit(low), F.lit(high))).alias("q")).first()
-    if stats["n"] == 0:
-        return []
-    if stats["n"] < max_distinct:
-        values = holdout.select(col.alias("v")).where(F.col("v").isNotNull()).distinct().orderBy("v")
-        return [r["v"] for r in values.collect()]
-    lo, hi = stats["q"]
+    values = holdout.select(F.col(feature).cast("double").alias("v")).where(F.col("v").isNotNull())
+    few = sorted(r["v"] for r in values.distinct().limit(max_distinct).collect())
+    if len(few) < max_distinct:
+        return few
+    lo, hi = (r["quantile"] for r in exact_quantiles(values, [], "v", [low, high]).orderBy("share").collect())
     return [lo + (hi - lo) * i / (max_distinct - 1) for i in range(max_distinct)]
 
 

@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from enerlake import jobs
+from enerlake import jobs, stored
 from enerlake.plans import features, feeds, quality, versions
 from enerlake.tables import read_table
 from row_sets import rows_of
@@ -68,6 +68,46 @@ def test_new_label_leaves_the_stored_codes_unchanged(spark, sf_small, store):
     assert after == before | {"!new": max(before.values()) + 1}
 
 
+def test_refresh_replaces_only_the_days_that_changed(spark, sf_small, store):
+    found = jobs.refresh_energy_features(spark, sf_small, store)
+    selfc, tariff = read_table(spark, sf_small, "selfconsumption_days"), read_table(spark, sf_small, "tariff_days")
+    plain = features.build_energy_features(selfc, tariff)
+    code = features.TYPE_CODE
+    assert rows_of(found.drop(code)) == rows_of(plain.drop(code))
+    codes = rows_of(features.type_codes_of(found))
+    early = features.province_rows(selfc).where("loaded_at < '2022-07-01'").select("selfConsumption").distinct().collect()
+    first = sorted(r[0] for r in early if r[0] is not None)
+    assert dict(codes) == {label: i for i, label in enumerate(first + sorted({c for c, _ in codes} - set(first)))}
+
+    runs = set(glob.glob(f"{store}/energy_features/run=*"))
+    features.store_energy_features(spark, selfc, tariff, store)
+    assert set(glob.glob(f"{store}/energy_features/run=*")) == runs  # nothing new, nothing written
+    day = dt.date(2023, 5, 4)
+    changed = tariff.withColumn("sumEnergy_kWh", F.when(F.col("dataDate") == day, 1.0).otherwise(F.col("sumEnergy_kWh")))
+    gone = selfc.where(F.col("dataDate") != dt.date(2023, 5, 5))
+    after = features.store_energy_features(spark, gone, changed, store)
+    assert rows_of(after.drop(code)) == rows_of(features.build_energy_features(gone, changed).drop(code))
+    (new,) = set(glob.glob(f"{store}/energy_features/run=*")) - runs
+    assert {r["dataDate"] for r in spark.read.parquet(new).select("dataDate").distinct().collect()} <= {day}
+
+
+def test_a_month_lost_in_mid_write_is_still_there_after_the_rerun(spark, sf_small, store, monkeypatch):
+    rows = read_table(spark, sf_small, "tariff_days")
+    early = F.col("loaded_at") < "2023-06-01"
+    versions.store_tariff_days(spark, rows.where(early), store)
+
+    def stopped(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(stored, "_record", stopped)  # all months are rewritten, but the run ends before it counts
+    with pytest.raises(InterruptedError):
+        versions.store_tariff_days(spark, rows.where(~early), store)
+    monkeypatch.undo()
+    assert rows_of(versions.current_rows(spark, store, ["month"]).select(*versions.TARIFF_COLUMNS)) == rows_of(
+        versions.current_tariff_days(rows.where(early)))
+    assert rows_of(versions.store_tariff_days(spark, rows.where(~early), store)) == rows_of(versions.current_tariff_days(rows))
+
+
 def test_checked_tariff_rows_are_written_to_two_tables(spark, sf_small, store):
     tariff = read_table(spark, sf_small, "tariff_days")
     found = jobs.quarantine_tariff_rows(spark, sf_small, store)
