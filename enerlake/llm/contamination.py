@@ -16,8 +16,8 @@ from enerlake.session import ensure_checkpoint_dir
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Up to this many distinct benchmark phrases (some 20 MB) their terms are sent to every executor; more are joined by shuffle.
-BROADCAST_PHRASES = 100_000
+#: Up to this many distinct benchmark phrases (some 20 MB), or different terms of them, are sent to every executor; more are joined by shuffle.
+BROADCAST_PHRASES, BROADCAST_TERMS = 100_000, 1_000_000
 
 
 def words_of(text: str = "text") -> Column:
@@ -27,7 +27,7 @@ def words_of(text: str = "text") -> Column:
 
 def benchmark_phrases(items: DataFrame, size: int) -> DataFrame:
     """Distinct runs of ``size`` words with the items they occur in; shorter items are one phrase."""
-    listed = items.where("item_id is not null").select("item_id", words_of().alias("_words")).where(F.size("_words") > 0)
+    listed = items.select("item_id", words_of().alias("_words")).where(F.size("_words") > 0)
     runs = let(F.col("_words"), lambda w: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(w) - size + 1, F.lit(1))), lambda i: F.slice(w, i, size)))
     return listed.select("item_id", F.explode(runs).alias("phrase")).distinct()
@@ -52,17 +52,20 @@ def match_benchmark(docs: DataFrame, items: DataFrame, size: int = 10, slack: in
     exact match) and ``near`` (start and end of each stretch that holds at
     least four fifths of a phrase's words, its rarest two within ``slack`` words of
     their distance in the phrase). A null or empty text has no words. Items
-    without words or id match nothing. Rows that share an id are told apart
+    without words match nothing; those without id count for all but ``items``. Rows that share an id are told apart
     by their text; rows equal in both give equal rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     in_items = benchmark_phrases(items, size).checkpoint()
     phrases = in_items.select("phrase").distinct().withColumn("phrase_id", F.monotonically_increasing_id()).checkpoint()
     offsets = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
-    vocabulary = offsets.select("term").distinct()
-    few = phrases.count() <= BROADCAST_PHRASES
+    vocabulary = offsets.select("term").distinct().checkpoint()
+    few, few_terms = phrases.count() <= BROADCAST_PHRASES, vocabulary.count() <= BROADCAST_TERMS
 
-    counts = _with_terms(docs.select(F.explode(words_of()).alias("term")), vocabulary, few).groupBy("term").count()
+    # Without a broadcast, words are counted before they are joined, so a frequent one is a single row by then.
+    words = docs.select(F.explode(words_of()).alias("term"))
+    counts = (_with_terms(words, vocabulary, True).groupBy("term").count() if few_terms else
+              _with_terms(words.groupBy("term").count(), vocabulary, False))
     rarity = Window.partitionBy("phrase_id").orderBy("count", "offset")
     # Phrases with a term that no document has drop out with the inner join.
     known = offsets.join(counts.checkpoint(), "term", "left").withColumn("_rank", F.row_number().over(rarity))
@@ -73,7 +76,7 @@ def match_benchmark(docs: DataFrame, items: DataFrame, size: int = 10, slack: in
               .where("_least > 0").drop("_least").checkpoint())
     needed = (ranked.select(F.explode(F.array("first.term", "second.term")).alias("term"))
               .where("term is not null").distinct())
-    index = positional_index(docs, needed, few).checkpoint()
+    index = positional_index(docs, needed, few_terms).checkpoint()
 
     starts = (index.join(F.broadcast(ranked) if few else ranked, F.col("term") == F.col("first.term"))
               .select("doc_id", "text_key", "phrase_id", (F.col("at") - F.col("first.offset")).alias("start"), "second"))
