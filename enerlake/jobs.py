@@ -21,6 +21,7 @@ from enerlake.plans import ingest as ig
 from enerlake.plans import modeling as ml
 from enerlake.plans import quality as qa
 from enerlake.plans import risk as rk
+from enerlake.plans import series as sr
 from enerlake.plans import tariff as tf
 from enerlake.plans import exports as ex
 from enerlake.plans import poverty as pv
@@ -520,3 +521,21 @@ def regional_risk_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_municipality_energy(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_municipality_energy(municipality_monthly_energy(spark, folder))
+
+
+def persistent_risk_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+    return rk.persistent_risk_municipalities(energy_poverty_score(spark, folder))
+
+
+# -- daily series ------------------------------------------------------------------
+
+def complete_tariff_series(spark: SparkSession, folder: str) -> DataFrame:
+    return sr.complete_tariff_series(_t(spark, folder, "tariff_days"))
+
+
+def merge_province_days(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Save one daily table of all sources for the focus province at ``path`` (a new folder by default) and return it."""
+    merged = sr.merge_province_days(
+        _current_selfconsumption(spark, folder), _current_tariff(spark, folder), unemployment_monthly_by_province(spark, folder),
+        balance_daily_pivot(spark, folder), fd.observations_of(_t(spark, folder, "feed_responses"), fd.GENERATION_TABLE))
+    return sr.store_province_days(spark, merged, path or work_dir(spark, "province-days"))

@@ -128,6 +128,28 @@ def test_regions_are_weighted_by_households(spark, folder, profile):
             assert r["risk_rank"] == 1 + len(higher)
 
 
+def test_spells_at_risk(spark):
+    # Made-up scores of five municipalities; the highest one of each month is at risk, and so are those equal to it.
+    months = [f"2023-{m:02}" for m in range(1, 13)]
+    top = {"A": months[0:3] + months[4:7] + months[11:], "B": months[3:4] + months[7:10], "C": months[3:4]}
+    rows = [("X", name, month, 90.0 if month in top.get(name, []) else 50.0 - i) for i, name in enumerate("ABCDE") for month in months
+            if month != months[10]]
+    rows += [("X", "A", months[10], None), ("X", "B", months[10], 1.0)]
+    found = risk.persistent_risk_municipalities(spark.createDataFrame(rows, "community string, municipality string, month string, score double"))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        ("A", 11, 7, 3, 3, "2023-05", "2023-07", True), ("B", 12, 5, 2, 4, "2023-08", "2023-11", False), ("C", 11, 1, 1, 1, "2023-04", "2023-04", False)]
+
+
+def test_merged_days_take_feed_figures_of_the_same_day(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    balance = {r["dataDate"]: r["demand"] for r in jobs.balance_daily_pivot(spark, folder).where("geo_id = 11").collect()}
+    national = {r["dataDate"]: r["value"] for r in jobs.ingest_feed_observations(spark, folder).where("type = 'Generación total'").collect()}
+    rows = jobs.merge_province_days(spark, folder).collect()
+    assert len(rows) > 900 and any(r["demand"] for r in rows) and any(r["national_generation"] for r in rows)
+    for r in rows:
+        assert (r["demand"], r["national_generation"]) == (balance.get(r["dataDate"]), national.get(r["dataDate"]))
+
+
 def test_forecast_beats_the_mean_and_sees_no_later_rows(spark, data_root):
     municipal = jobs.municipality_monthly_energy(spark, os.path.join(data_root, "sf0.01")).checkpoint()
     found = forecast_municipality_energy(municipal)
