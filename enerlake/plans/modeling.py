@@ -178,32 +178,20 @@ def holdout_predictions(models: EnergyModels, split: DataFrame) -> DataFrame:
 
 
 def feature_correlations(features: DataFrame, names: list[str]) -> DataFrame:
-    """Pearson r of every ordered pair of features over pairwise-complete rows.
+    """Pearson r of every ordered pair of features over rows that have both.
 
-    All pairs come from one aggregate of ``regr_count``/``regr_sxx``/
-    ``regr_syy``/``regr_sxy`` (which skip rows where either value is null),
-    so the table is scanned once however many features there are.
+    Each row gives one small row per pair, which are summed up where they
+    are, so the table is scanned once and the generated code stays small. A
+    pair with a constant feature, or with fewer than two rows, has no r.
     """
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        y, x = F.col(b).cast("double"), F.col(a).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{k}"), F.regr_sxx(y, x).alias(f"xx{k}"),
-                 F.regr_syy(y, x).alias(f"yy{k}"), F.regr_sxy(y, x).alias(f"xy{k}")]
-    wide = features.agg(*aggs)
-
-    def r(k):
-        den = F.sqrt(F.col(f"xx{k}") * F.col(f"yy{k}"))
-        val = F.when((F.col(f"n{k}") >= 2) & (F.col(f"xx{k}") > 0) & (F.col(f"yy{k}") > 0),
-                     F.try_divide(F.col(f"xy{k}"), den))
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), val))
-
-    cells = []
-    for k, (a, b) in enumerate(pairs):
-        cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r(k).alias("r")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), r(k).alias("r")))
-    return wide.select(F.inline(F.array(*cells)))
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+             for i, a in enumerate(names) for b in names[i:]]
+    sums = (features.select(F.inline(F.array(*pairs))).groupBy("a", "b")
+            .agg(F.regr_sxx("y", "x").alias("xx"), F.regr_syy("y", "x").alias("yy"), F.regr_sxy("y", "x").alias("xy")))
+    r = F.when((F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")))
+    found = sums.select("a", "b", F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
+    return found.select(F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))).alias("p"), "r").select(
+        F.col("p")[0].alias("feature_a"), F.col("p")[1].alias("feature_b"), "r")
 
 
 def feature_target_pairs(features: DataFrame, names: list[str]) -> DataFrame:
