@@ -14,7 +14,7 @@ from enerlake.operators.versions import first_per_key, latest_per_key
 from enerlake.plans.versions import upsert_partitions
 from enerlake.session import ensure_checkpoint_dir
 from enerlake.sources.feeds import (BALANCE, FEED_POINTS_CTE, OBSERVATION_COLUMNS, has_included,
-                                    observation_points, response_points, successful)
+                                    observation_points, response_points)
 from enerlake.stored import add_rows, added_rows, current_rows, in_units, runs_of
 from enerlake.tables import read_if_exists
 
