@@ -17,6 +17,7 @@ from enerlake.plans import feed_load as fl
 from enerlake.plans import feeds as fd
 from enerlake.plans import features as ft
 from enerlake.plans import forecast as fc
+from enerlake.plans import groups as gr
 from enerlake.plans import ingest as ig
 from enerlake.plans import modeling as ml
 from enerlake.plans import quality as qa
@@ -515,6 +516,10 @@ def income_cohort_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return rk.income_cohort_comparison(municipality_risk_profile(spark, folder))
 
 
+def municipality_risk_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return gr.municipality_risk_groups(municipality_risk_profile(spark, folder))
+
+
 def regional_risk_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return rk.regional_risk_comparison(municipality_risk_profile(spark, folder), _t(spark, folder, "territorial_units"))
 
