@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from enerlake.llm.expressions import let, lower_ascii, other_side, same_document, text_key
 from enerlake.session import ensure_checkpoint_dir
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: 0-9, a-z and everything beyond ASCII; listing what belongs to words is many times faster than excluding the rest.
+_WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 #: Up to this many distinct benchmark phrases (some 20 MB), or different terms of them, are sent to every executor; more are joined by shuffle.
 BROADCAST_PHRASES, BROADCAST_TERMS = 100_000, 1_000_000
