@@ -240,3 +240,8 @@ def test_odd_rows_empty_tables_and_clashing_columns(spark, odd, scratch, name):
     rows = odd.count()
     assert len(jobs[name](clashing).collect()) >= rows if name == "packing" else len(jobs[name](clashing).collect()) == rows
     assert jobs[name](spark.createDataFrame([], EMPTY)).collect() == []
+
+
+def test_every_word_counts_for_how_common_it_is(documents):
+    levels = lines.word_levels(documents(["one", "two two", "one " * 70_000, *["three"] * 40]))
+    assert sorted(levels[levels > 0]) == [int(8 * np.log2(1 + n)) for n in (2, 40, 70_001)]
