@@ -42,6 +42,10 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 
+# A file with line breaks inside fields is read back by one task, so files are
+# kept to so many rows.
+ROWS_PER_FILE = 200_000
+
 LATIN1 = "ISO-8859-1"
 # Java regex for any character outside ISO-8859-1 (code points above U+00FF).
 OUTSIDE_LATIN1 = r"[^\x{0}-\x{FF}]"
@@ -55,14 +59,15 @@ def new_export_folder(root: str, name: str) -> str:
 
 def write_csv(df: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
     """Write ``df`` as header-first CSV part files into a folder that must not exist yet."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("encoding", encoding).csv(folder)
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS).option("encoding", encoding)
+     .option("maxRecordsPerFile", ROWS_PER_FILE).csv(folder))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
     """Read an export back with its declared schema.
 
     ``multiLine`` lets quoted fields hold line breaks; files stay the unit of
-    parallelism, and the writer made one per partition.
+    parallelism, and the writer starts a new one after ``ROWS_PER_FILE`` rows.
     """
     # An unquoted empty field is null; a quoted one ("") is the empty string.
     # The parser reports the former as ``nullValue``, so it is set to a

@@ -8,6 +8,7 @@ import os
 
 from enerlake.operators.ordinals import with_row_index
 from enerlake.plans.exports import export_datasets_latin1, export_features_csv
+from enerlake.sinks import csv
 from enerlake.sinks.csv import export_latin1
 
 from row_sets import rows_of
@@ -72,3 +73,11 @@ def test_dataset_report_covers_every_dataset(spark, scratch):
     assert got["unemployment_months"] == (1, "written")
     assert got["feed_a"] == (1, "written")
     assert len(got) == 7
+
+
+def test_large_exports_are_read_back_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 3)
+    df = spark.createDataFrame(ODD, SCHEMA).coalesce(1)
+    root = os.path.join(scratch, "exp-many")
+    assert rows_of(export_features_csv(spark, df, root)) == rows_of(df)
+    assert len(glob.glob(os.path.join(root, "*", "*", "part-*"))) == 3
