@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from enerlake.operators.versions import first_per_key, latest_per_key
+from enerlake.plans.versions import current_tariff_days
 
 from row_sets import rows_of
 
@@ -59,3 +61,18 @@ def test_latest_is_independent_of_arrival_order(spark):
     a = spark.createDataFrame(ROWS, SCHEMA)
     b = spark.createDataFrame(list(reversed(ROWS)), SCHEMA).repartition(3)
     assert rows_of(latest_per_key(a, ["k", "n"], ["loaded_at"])) == rows_of(latest_per_key(b, ["k", "n"], ["loaded_at"]))
+
+
+def _tariff(spark, rows):
+    """Made-up tariff rows of (day, municipality, fare, energy, time of delivery)."""
+    full = [(dt.date.fromisoformat(day), town, "Residencial", fare, "Asturias", None, 2, energy, "f.csv", dt.datetime(2024, 5, hour))
+            for day, town, fare, energy, hour in rows]
+    return spark.createDataFrame(full, "dataDate date, municipality string, sector string, fare string, community string, province string, "
+                                       "sumContracts bigint, sumEnergy_kWh double, source_file string, loaded_at timestamp")
+
+
+def test_rows_of_a_series_are_moved_together(spark):
+    current = current_tariff_days(_tariff(spark, [("2024-01-31", "A", "x", 1.0, 1), ("2024-01-31", "A", "x", 3.0, 2)]))
+    assert [r["sumEnergy_kWh"] for r in current.collect()] == [3.0]
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[municipality#\d+, sector#\d+, fare#\d+, dataDate#\d+\]", plan)
