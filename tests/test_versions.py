@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 from enerlake.operators.versions import first_per_key, latest_per_key
+from enerlake.plans.tariff import monthly_tariff_energy
 from enerlake.plans.versions import current_tariff_days
 
 from row_sets import rows_of
@@ -76,3 +77,11 @@ def test_rows_of_a_series_are_moved_together(spark):
     assert [r["sumEnergy_kWh"] for r in current.collect()] == [3.0]
     plan = current._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Aggregate \[municipality#\d+, sector#\d+, fare#\d+, dataDate#\d+\]", plan)
+
+
+def test_days_of_a_month_are_counted_where_the_rows_are(spark):
+    rows = [("2024-01-01", "A", "x", 1.0, 1), ("2024-01-31", "A", "x", 2.0, 1), ("2024-01-31", "B", "x", 4.0, 1), ("2024-02-01", "A", "x", 8.0, 1)]
+    found = monthly_tariff_energy(_tariff(spark, rows))
+    assert sorted((r["month"], r["total_energy_kWh"], r["days"]) for r in found.collect()) == [("2024-01", 7.0, 2), ("2024-02", 8.0, 1)]
+    assert found.schema["days"].dataType.simpleString() == "bigint"
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
