@@ -77,7 +77,7 @@ def _pipeline(names: list[str], params: dict) -> Pipeline:
         Imputer(inputCols=[f"{n}__d" for n in names], outputCols=imputed, strategy="mean"),
         VectorAssembler(inputCols=imputed, outputCol="features__vec", handleInvalid="keep"),
         GBTRegressor(featuresCol="features__vec", labelCol=LABEL, predictionCol="prediction",
-                     cacheNodeIds=True, checkpointInterval=10, **params),
+                     checkpointInterval=10, **params),
     ])
 
 

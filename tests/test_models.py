@@ -70,3 +70,8 @@ def test_correlations(spark):
         spark.createDataFrame(rows, "a double, b double, c double, d double"), ["a", "b", "c", "d"]).collect()}
     assert len(found) == 16 and all(found[x, "c"] is None and found["c", x] is None for x in "abcd")
     assert np.isclose(found["a", "b"], np.corrcoef(a, [r[1] for r in rows])[0, 1]) and np.isclose(found["d", "a"], -1) and np.isclose(found["a", "a"], 1)
+
+
+def test_trees_are_fitted_without_a_stored_node_per_row(fitted):
+    models, _, _ = fitted
+    assert not models.full.stages[-1].getCacheNodeIds() and not models.refit.stages[-1].getCacheNodeIds()
