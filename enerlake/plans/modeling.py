@@ -2,8 +2,11 @@
 
 The label is ``energy_per_contract``; the features are the numeric columns
 of the feature table other than the label, the day, the province and the
-municipality. Training uses MLlib's distributed ``GBTRegressor`` inside a
-``Pipeline`` with an ``Imputer`` fitted on the training rows only. The label
+municipality. Training uses MLlib's distributed ``GBTRegressor`` after an
+``Imputer`` fitted on the training rows only. Trees only tell apart which of
+at most 32 ranges each feature value lies in, so rows that agree in all
+ranges are given to them as one row, with the mean label and their number as
+weight. Squared errors lead to the same splits either way. The label
 is built from two of the features, so scores measure fit, not predictive
 skill.
 """
@@ -11,12 +14,13 @@ skill.
 from __future__ import annotations
 
 import json
+import math
 import os
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +38,9 @@ IMPORTANCE_THRESHOLD = 0.01
 
 # Model settings: 150 trees of depth 7, learning rate 0.2, seed 42.
 GBT_DEFAULTS = {"maxIter": 150, "maxDepth": 7, "stepSize": 0.2, "seed": 42}
+# As many ranges of a feature as the trees tell apart (their default ``maxBins``).
+RANGES = 32
+ROWS_PER_TASK = 10_000
 
 
 def model_features(features: DataFrame, exclude=()) -> list[str]:
@@ -71,14 +78,37 @@ def split_train_holdout(features: DataFrame, exclude=(), seed: int = SPLIT_SEED,
     return rows.withColumn("is_holdout", bucket < holdout_percent)
 
 
-def _pipeline(names: list[str], params: dict) -> Pipeline:
-    imputed = [f"{n}__imputed" for n in names]
-    return Pipeline(stages=[
-        Imputer(inputCols=[f"{n}__d" for n in names], outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed, outputCol="features__vec", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features__vec", labelCol=LABEL, predictionCol="prediction",
-                     checkpointInterval=10, **params),
-    ])
+def range_edges(rows: DataFrame, columns: list[str], ranges: int = RANGES) -> list[list[float]]:
+    """Edges that divide each column into ``ranges`` of about as many rows, or into its values if there are no more."""
+    quantiles = rows.approxQuantile(columns, [i / ranges for i in range(1, ranges)], 0.001)
+    edges = []
+    for column, inner in zip(columns, quantiles):
+        few = sorted(r[0] for r in rows.select(column).where(~F.isnan(column)).distinct().limit(ranges + 1).collect())
+        if len(few) <= ranges:
+            inner = [(a + b) / 2 for a, b in zip(few, few[1:])] or few or [0.0]
+        edges.append([-math.inf, *sorted(set(inner)), math.inf])
+    return edges
+
+
+def _fit(train: DataFrame, names: list[str], params: dict) -> PipelineModel:
+    """The imputed, ranged and assembled features with the trees fitted to them."""
+    imputed, ranged = [f"{n}__imputed" for n in names], [f"{n}__range" for n in names]
+    imputer = Imputer(inputCols=[f"{n}__d" for n in names], outputCols=imputed, strategy="mean").fit(train)
+    filled = imputer.transform(train)
+    ranges = Bucketizer(splitsArray=range_edges(filled, imputed), inputCols=imputed, outputCols=ranged, handleInvalid="keep")
+    vector = VectorAssembler(inputCols=ranged, outputCol="features__vec", handleInvalid="keep")
+    trees = GBTRegressor(featuresCol="features__vec", labelCol=LABEL, predictionCol="prediction", weightCol="rows__n",
+                         checkpointInterval=10, **params)
+    groups = (ranges.transform(filled).groupBy(*ranged)
+              .agg(F.avg(LABEL).alias(LABEL), F.count(F.lit(1)).cast("double").alias("rows__n")).persist())
+    # Every level of every tree is a job of its own, so small data is kept in few tasks.
+    tasks = min(train.sparkSession.sparkContext.defaultParallelism, 1 + groups.count() // ROWS_PER_TASK)
+    points = vector.transform(groups).repartition(tasks).persist()
+    try:
+        return PipelineModel([imputer, ranges, vector, trees.fit(points)])
+    finally:
+        points.unpersist()
+        groups.unpersist()
 
 
 def _as_doubles(df: DataFrame, names: list[str]) -> DataFrame:
@@ -129,12 +159,12 @@ def fit_energy_models(split: DataFrame, features: list[str], params: dict | None
     train = split.where(~F.col("is_holdout"))
     train = _as_doubles(train, features).persist()
     try:
-        full = _pipeline(features, params).fit(train)
+        full = _fit(train, features, params)
         importances = [float(v) for v in full.stages[-1].featureImportances.toArray()]
         kept = [n for n, imp in zip(features, importances) if imp > IMPORTANCE_THRESHOLD]
         if not kept:
             raise ValueError("no feature has importance above the threshold; nothing to refit")
-        refit = _pipeline(kept, params).fit(train)
+        refit = _fit(train, kept, params)
     finally:
         train.unpersist()
     return EnergyModels(features, importances, kept, full, refit, params)

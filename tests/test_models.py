@@ -75,3 +75,16 @@ def test_correlations(spark):
 def test_trees_are_fitted_without_a_stored_node_per_row(fitted):
     models, _, _ = fitted
     assert not models.full.stages[-1].getCacheNodeIds() and not models.refit.stages[-1].getCacheNodeIds()
+
+
+def test_trees_get_one_row_for_all_rows_in_the_same_ranges(spark):
+    rows = spark.range(4000).selectExpr("double(id % 5) as a", "double(id) as b")
+    few, many = modeling.range_edges(rows, ["a", "b"])
+    assert few == [-np.inf, 0.5, 1.5, 2.5, 3.5, np.inf] and len(many) == modeling.RANGES + 1
+    # Made-up training rows: 2,000 copies of each of two kinds with labels around 1 and 5.
+    train = spark.range(4000).selectExpr("double(id % 2) as a__d", "4.0 * (id % 2) + (id % 4 div 2) + 0.5 as energy_per_contract")
+    model = modeling._fit(train, ["a"], {"maxIter": 1, "maxDepth": 2})
+    tree = model.stages[-1].trees[0]
+    assert model.stages[-1].getWeightCol() == "rows__n" and tree.numNodes == 3
+    found = {r["a__d"]: r["prediction"] for r in model.transform(train).select("a__d", "prediction").distinct().collect()}
+    assert np.allclose([found[0.0], found[1.0]], [1, 5])
