@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from bisect import bisect_right
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -250,28 +251,34 @@ def pd_grid(holdout: DataFrame, feature: str, max_distinct: int = 100,
 def partial_dependence(models: EnergyModels, split: DataFrame) -> DataFrame:
     """Mean refit prediction over holdout rows with one kept feature forced to each grid value.
 
-    Each holdout row is repeated once per grid value with ``explode`` over
-    the bounded grid (no join), scored in one pass, and averaged per point.
+    Rows whose other features lie in the same ranges have the same prediction,
+    so one of them is scored for all, and so is one grid value of each range.
     """
     holdout = split.where(F.col("is_holdout"))
+    imputer, ranges = models.refit.stages[:2]
+    found = ranges.transform(imputer.transform(_as_doubles(holdout, models.kept)))
     parts = []
-    for feature in models.kept:
-        grid = pd_grid(holdout, feature)
-        if not grid:
+    for feature, edges in zip(models.kept, ranges.getSplitsArray()):
+        points: dict[int, list[tuple[int, float]]] = {}
+        for i, value in enumerate(pd_grid(holdout, feature)):
+            points.setdefault(bisect_right(edges, value), []).append((i, value))
+        if not points:
             continue
-        g = F.array(*[F.lit(float(v)) for v in grid])
-        forced = (holdout.select(*[c for c in holdout.columns if c != feature],
-                                 F.posexplode(g).alias("grid_index", feature))
-                  .withColumn("pd_feature", F.lit(feature)))
-        parts.append(forced.select("pd_feature", "grid_index", F.col(feature).alias("grid_value"),
-                                   *[F.col(c) for c in models.kept]))
+        same = F.array(*[F.array(*[F.struct(F.lit(i).alias("grid_index"), F.lit(float(v)).alias("grid_value")) for i, v in p])
+                         for p in points.values()])
+        others = [n for n in models.kept if n != feature]
+        groups = found.groupBy(*[f"{n}__range" for n in others]).agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.first(f"{n}__imputed").alias(n) for n in others])
+        parts.append(groups.select(F.lit(feature).alias("feature"), "_rows", F.explode(same).alias("points"), *others)
+                     .withColumn(feature, F.col("points")[0]["grid_value"]))
     spark = SparkSession.getActiveSession()
     if not parts:
         return spark.createDataFrame([], "feature string, grid_index int, grid_value double, avg_prediction double")
-    scored = models.predict("refit", reduce(DataFrame.unionByName, parts))
-    return (scored.groupBy(F.col("pd_feature").alias("feature"), "grid_index")
-            .agg(F.first("grid_value").alias("grid_value"), F.avg("prediction").alias("avg_prediction"))
-            .select("feature", F.col("grid_index").cast("int"), "grid_value", "avg_prediction"))
+    # These rows are small, but each takes as long to score as any other: they are dealt out to all tasks.
+    forced = reduce(DataFrame.unionByName, parts).repartition(4 * spark.sparkContext.defaultParallelism)
+    return (models.predict("refit", forced).groupBy("feature", "points")
+            .agg((F.sum(F.col("prediction") * F.col("_rows")) / F.sum("_rows")).alias("avg_prediction"))
+            .select("feature", F.inline("points"), "avg_prediction"))
 
 
 def standardize_features(features: DataFrame, names: list[str], train: DataFrame | None = None) -> DataFrame:
