@@ -181,9 +181,14 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
                       (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"), "n_test")
 
 
+def holdout_rows(split: DataFrame) -> DataFrame:
+    """The holdout rows dealt out evenly, since scoring a row takes much longer than moving it."""
+    return split.where(F.col("is_holdout")).repartition(4 * split.sparkSession.sparkContext.defaultParallelism)
+
+
 def evaluate_models(models: EnergyModels, split: DataFrame) -> DataFrame:
     """One row per model, scored on the holdout rows."""
-    holdout = split.where(F.col("is_holdout"))
+    holdout = holdout_rows(split)
     n_train = split.where(~F.col("is_holdout")).agg(F.count(F.lit(1)).alias("n_train"))
     rows = []
     for name, n_features in (("full", len(models.features)), ("refit", len(models.kept))):
@@ -204,7 +209,7 @@ def feature_importance(models: EnergyModels) -> DataFrame:
 
 
 def holdout_predictions(models: EnergyModels, split: DataFrame) -> DataFrame:
-    scored = models.predict("refit", split.where(F.col("is_holdout")))
+    scored = models.predict("refit", holdout_rows(split))
     return scored.select(*DESCRIPTIVE, LABEL, "prediction")
 
 

@@ -7,6 +7,7 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from enerlake import jobs
 from enerlake.plans import modeling
@@ -88,3 +89,9 @@ def test_trees_get_one_row_for_all_rows_in_the_same_ranges(spark):
     assert model.stages[-1].getWeightCol() == "rows__n" and tree.numNodes == 3
     found = {r["a__d"]: r["prediction"] for r in model.transform(train).select("a__d", "prediction").distinct().collect()}
     assert np.allclose([found[0.0], found[1.0]], [1, 5])
+
+
+def test_holdout_rows_are_dealt_out_evenly(spark):
+    rows = spark.range(800).selectExpr("id", "id < 400 as is_holdout").coalesce(1)
+    sizes = [r["count"] for r in modeling.holdout_rows(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and len(sizes) == 4 * spark.sparkContext.defaultParallelism and max(sizes) <= 2 * min(sizes)
