@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from enerlake import jobs
 from enerlake.operators.versions import first_per_key, latest_per_key
 from enerlake.plans.tariff import monthly_tariff_energy
 from enerlake.plans.versions import current_tariff_days
@@ -85,3 +86,12 @@ def test_days_of_a_month_are_counted_where_the_rows_are(spark):
     assert sorted((r["month"], r["total_energy_kWh"], r["days"]) for r in found.collect()) == [("2024-01", 7.0, 2), ("2024-02", 8.0, 1)]
     assert found.schema["days"].dataType.simpleString() == "bigint"
     assert found._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2
+
+
+def test_tariff_rows_are_moved_once_and_not_sorted_before(spark, sf_small):
+    """The only exchange comes right after the scan, and serves the versions of a day and the months of a municipality."""
+    for job in (jobs.municipality_monthly_energy,):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1, job.__name__
+        below = plan[plan.index("Exchange "):]
+        assert "hashpartitioning(municipality" in below and "Sort" not in below and "Aggregate" not in below, job.__name__
