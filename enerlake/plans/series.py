@@ -9,7 +9,7 @@ from enerlake.functions.ratios import per_contract
 from enerlake.functions.text import contains_ignore_case
 from enerlake.operators.versions import latest_per_key
 from enerlake.plans.features import DEFAULT_PROVINCE, DEFAULT_PROVINCE_CODE, DEFAULT_REGION_GEO_ID
-from enerlake.plans.versions import CURRENT_SELFCONSUMPTION_DAYS_SQL, CURRENT_TARIFF_DAYS_SQL, TARIFF_KEY, TARIFF_ORDER
+from enerlake.plans.versions import CURRENT_SELFCONSUMPTION_DAYS_SQL, CURRENT_TARIFF_DAYS_SQL, TARIFF_KEY, TARIFF_ORDER, by_municipality
 
 SERIES = ["community", "municipality", "sector", "fare"]
 NATIONAL_TOTAL = "Generación total"
@@ -22,7 +22,7 @@ def complete_tariff_series(tariff: DataFrame) -> DataFrame:
     contracts stay as they last were. Days are counted up from each delivered
     row to the next one, so no calendar is joined.
     """
-    current = latest_per_key(tariff, ["community", *TARIFF_KEY], [c for c in TARIFF_ORDER if c != "community"])
+    current = latest_per_key(by_municipality(tariff), ["community", *TARIFF_KEY], [c for c in TARIFF_ORDER if c != "community"])
     by_day = Window.partitionBy(*SERIES).orderBy("dataDate")
     before = by_day.rowsBetween(Window.unboundedPreceding, 0)
     after = by_day.rowsBetween(1, Window.unboundedFollowing)
