@@ -91,7 +91,8 @@ def test_days_of_a_month_are_counted_where_the_rows_are(spark):
 def test_tariff_rows_are_moved_once_and_not_sorted_before(spark, sf_small):
     """The only exchange comes right after the scan, and serves the versions of a day and the months of a municipality."""
     for job in (jobs.municipality_monthly_energy, jobs.energy_outlier_days, jobs.rolling_7day_tariff_energy,
-                jobs.complete_tariff_series, jobs.missing_tariff_days, jobs.duplicate_delivery_rows):
+                jobs.complete_tariff_series, jobs.missing_tariff_days, jobs.duplicate_delivery_rows,
+                jobs.conflicting_key_versions):
         plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange ") == 1, job.__name__
         below = plan[plan.index("Exchange "):]
