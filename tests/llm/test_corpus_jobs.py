@@ -245,3 +245,19 @@ def test_odd_rows_empty_tables_and_clashing_columns(spark, odd, scratch, name):
 def test_every_word_counts_for_how_common_it_is(documents):
     levels = lines.word_levels(documents(["one", "two two", "one " * 70_000, *["three"] * 40]))
     assert sorted(levels[levels > 0]) == [int(8 * np.log2(1 + n)) for n in (2, 40, 70_001)]
+
+
+def test_search_keys_of_lines_are_packed_by_range(documents, babble):
+    shared, own = babble(130, 1), [babble(20 + i, 2 + i) for i in range(40)]
+    docs = documents([f"{shared}\n{line}\n{shared}" for line in own]).repartition(4)
+    rows = lines.line_table(docs, 9, 0.8, lines.word_levels(docs)).toArrow()
+    keys = lines.unpacked_keys(rows)
+    wanted = {len(line.split()): len(line.split()) // 5 + 1 for line in [shared, *own]}
+    assert keys.num_rows == sum(wanted.values())
+    ranges = {(k & 0xFFFFFFFF) >> (32 - lines.RANGE_BITS) for k in keys.column("key").to_pylist()}
+    assert ranges == set(rows.column("key").to_pylist()) and rows.num_rows <= 4 * len(ranges)
+    found = list(zip(*(keys.column(c).to_pylist() for c in ("key", "n_words", "line_id", "odd"))))
+    assert [x[:3] for x in found] == sorted({x[:3] for x in found})
+    assert {n: sum(x[1] == n for x in found) for n in wanted} == wanted
+    assert all(len(x[3]) == (32 if x[1] >= lines.LONG else 16) for x in found)
+    assert len({x[2:] for x in found}) == len(wanted)
