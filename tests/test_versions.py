@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
+
 from enerlake import jobs
 from enerlake.operators.versions import first_per_key, latest_per_key
+from enerlake.plans import tariff, versions
 from enerlake.plans.tariff import monthly_tariff_energy
 from enerlake.plans.versions import current_tariff_days
 
@@ -97,3 +100,11 @@ def test_tariff_rows_are_moved_once_and_not_sorted_before(spark, sf_small):
         assert plan.count("Exchange ") == 1, job.__name__
         below = plan[plan.index("Exchange "):]
         assert "hashpartitioning(municipality" in below and "Sort" not in below and "Aggregate" not in below, job.__name__
+
+
+@pytest.mark.parametrize("job", [tariff.energy_outlier_days])
+def test_more_tariff_rows_are_sorted_in_more_tasks(spark, monkeypatch, job):
+    monkeypatch.setattr(versions, "TASK_ROWS", 3)
+    rows = _tariff(spark, [("2024-01-31", f"town {i}", "x", 1.0, 1) for i in range(50)])
+    plan = job(current_tariff_days(rows))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(municipality#\d+, (\d+)\)", plan) == ["17"]
