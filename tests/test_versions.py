@@ -102,7 +102,8 @@ def test_tariff_rows_are_moved_once_and_not_sorted_before(spark, sf_small):
         assert "hashpartitioning(municipality" in below and "Sort" not in below and "Aggregate" not in below, job.__name__
 
 
-@pytest.mark.parametrize("job", [tariff.energy_outlier_days, tariff.rolling_7day_tariff_energy])
+@pytest.mark.parametrize("job", [tariff.energy_outlier_days, tariff.rolling_7day_tariff_energy,
+                                 tariff.approx_energy_per_contract_quantiles])
 def test_more_tariff_rows_are_sorted_in_more_tasks(spark, monkeypatch, job):
     monkeypatch.setattr(versions, "TASK_ROWS", 3)
     rows = _tariff(spark, [("2024-01-31", f"town {i}", "x", 1.0, 1) for i in range(50)])
